@@ -21,7 +21,8 @@ from orderlake.sources.store import TableStore
 
 def fresh_store(spark: SparkSession, label: str = "store") -> TableStore:
     """An empty store in a new folder under the shared folder."""
-    return TableStore(spark, f"{shared_root(spark)}/orderlake-{label}-{uuid.uuid4().hex[:12]}")
+    return TableStore(spark, f"{shared_root(spark)}/orderlake-{label}-{uuid.uuid4().hex[:12]}",
+                      new=True)
 
 
 # -- silver -----------------------------------------------------------------------------
@@ -178,3 +179,41 @@ def late_rate_warning(spark, root, limit: float = Q.LATE_RATE_LIMIT):
 
 def quality_suite(spark, root):
     return Q.quality_suite(FirstRun(spark, root).gold)
+
+
+# -- stored layers ------------------------------------------------------------------------
+def bronze_first_load(spark, root):
+    """First run of the raw layer from the Parquet exports; rows stored per table."""
+    from orderlake.plans import pipeline as P
+    store = fresh_store(spark, "bronze")
+    P.staging_load(store, P.parquet_sources(spark, root), "day1")
+    return P.bronze_load(store, "day1")
+
+
+def bronze_category_translation(spark, root):
+    """The bronze lookup after two runs: replaced whole by the latest staging each time."""
+    from orderlake.plans import pipeline as P
+    store = fresh_store(spark, "lookup")
+    sources = P.parquet_sources(spark, root)
+    for run_id in ("day1", "day2"):
+        P.staging_load(store, sources, run_id)
+        P.bronze_load(store, run_id)
+    return store.read("bronze", "category_translation")
+
+
+def silver_first_build(spark, root):
+    """First run of the cleaned layer; rows stored per silver table."""
+    from orderlake.plans import pipeline as P
+    store = fresh_store(spark, "silver")
+    P.staging_load(store, P.parquet_sources(spark, root), "day1")
+    P.bronze_load(store, "day1")
+    return P.silver_build(store, "day1")
+
+
+def gold_rebuild(spark, root):
+    """Gold rebuilt from a first silver build; rows stored per gold table."""
+    from orderlake.plans import pipeline as P
+    store = fresh_store(spark, "gold")
+    P.daily_run(store, P.parquet_sources(spark, root), "day1",
+                layers=("staging", "bronze", "silver"))
+    return P.gold_rebuild(store, "day1")

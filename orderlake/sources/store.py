@@ -21,7 +21,7 @@ import uuid
 from datetime import datetime, timezone
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -39,10 +39,11 @@ COMMIT_SCHEMA = T.StructType([
 class TableStore:
     """Versioned Parquet tables grouped in layers (staging, bronze, silver, gold)."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, new: bool = False):
+        """Open the store at ``root``; ``new`` marks a folder known to hold nothing yet."""
         self.spark = spark
         self.root = root.rstrip("/")
-        self._log_cache: list | None = None
+        self._log_cache: list | None = [] if new else None
 
     # -- commit log -------------------------------------------------------------------
     def _log_path(self) -> str:
@@ -99,12 +100,13 @@ class TableStore:
         seq = 1 if latest is None else latest.seq + 1
         version = f"v{seq:06d}-{uuid.uuid4().hex[:8]}"
         path = self.table_path(layer, name, version)
-        df.write.mode("errorifexists").parquet(path)
-        stored = self.spark.read.parquet(path)
-        rows = stored.count()
-        record = self.spark.createDataFrame(
-            [(layer, name, seq, version, run_id, rows, datetime.now(timezone.utc))],
-            COMMIT_SCHEMA)
+        counted = Observation(f"rows_{uuid.uuid4().hex[:8]}")
+        df.observe(counted, F.count(F.lit(1)).alias("rows")).write.mode(
+            "errorifexists").parquet(path)
+        rows = int(counted.get["rows"])
+        entry = (layer, name, seq, version, run_id, rows, datetime.now(timezone.utc))
+        record = self.spark.createDataFrame([entry], COMMIT_SCHEMA)
         record.coalesce(1).write.mode("append").json(self._log_path())
-        self._log_cache = None
-        return stored
+        if self._log_cache is not None:
+            self._log_cache = self._log_cache + [Row(**dict(zip(COMMIT_SCHEMA.names, entry)))]
+        return self.spark.read.parquet(path)
