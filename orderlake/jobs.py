@@ -217,3 +217,129 @@ def gold_rebuild(spark, root):
     P.daily_run(store, P.parquet_sources(spark, root), "day1",
                 layers=("staging", "bronze", "silver"))
     return P.gold_rebuild(store, "day1")
+
+
+# -- analyses -----------------------------------------------------------------------------
+from orderlake.operators import approximate as AP  # noqa: E402
+from orderlake.plans import analytics as A  # noqa: E402
+from orderlake.plans import audits as AU  # noqa: E402
+
+
+def monthly_revenue_growth(spark, root):
+    return A.monthly_revenue_growth(FirstRun(spark, root).gold["fact_orders"])
+
+
+def quarterly_revenue_growth(spark, root):
+    return A.quarterly_revenue_growth(FirstRun(spark, root).gold["fact_orders"])
+
+
+def delivery_time_by_order_state(spark, root):
+    return A.delivery_time_by_order_state(FirstRun(spark, root).gold["obt_orders"])
+
+
+def seller_performance(spark, root):
+    run = FirstRun(spark, root)
+    return A.seller_performance(run.silver["silver_order_items"], run.gold["fact_orders"],
+                                G.review_rollup(run.silver["silver_order_reviews"]))
+
+
+def category_review_scores(spark, root):
+    run = FirstRun(spark, root)
+    return A.category_review_scores(run.silver["silver_order_items"], run.gold["dim_products"],
+                                    G.review_rollup(run.silver["silver_order_reviews"]))
+
+
+def repeat_customer_rate(spark, root):
+    run = FirstRun(spark, root)
+    return A.repeat_customer_rate(run.raw["shop_orders"], run.raw["customers"])
+
+
+def customer_lifetime_value(spark, root):
+    return A.customer_lifetime_value(FirstRun(spark, root).gold["fact_orders"])
+
+
+def customer_state_moves(spark, root):
+    return A.customer_state_moves(FirstRun(spark, root).silver["silver_customers"])
+
+
+def seller_customer_state_flows(spark, root):
+    s = FirstRun(spark, root).silver
+    return A.seller_customer_state_flows(s["silver_order_items"], s["silver_sellers"],
+                                         s["silver_orders"], s["silver_customers"])
+
+
+def fulfilment_stage_times(spark, root):
+    return A.fulfilment_stage_times(FirstRun(spark, root).raw["shop_orders"])
+
+
+def review_response_by_score(spark, root):
+    return A.review_response_by_score(FirstRun(spark, root).silver["silver_order_reviews"])
+
+
+def score_by_lateness(spark, root):
+    return A.score_by_lateness(FirstRun(spark, root).gold["fact_orders"])
+
+
+def freight_share_by_category(spark, root):
+    run = FirstRun(spark, root)
+    return A.freight_share_by_category(run.silver["silver_order_items"],
+                                       run.gold["dim_products"])
+
+
+def installment_profile(spark, root):
+    return A.installment_profile(FirstRun(spark, root).silver["silver_payments"])
+
+
+def monthly_cohort_retention(spark, root):
+    run = FirstRun(spark, root)
+    return A.monthly_cohort_retention(run.raw["shop_orders"], run.raw["customers"])
+
+
+def product_daily_revenue(spark, root):
+    run = FirstRun(spark, root)
+    return A.product_daily_revenue(run.raw["order_items"], run.raw["shop_orders"])
+
+
+def top_sellers_per_state(spark, root):
+    run = FirstRun(spark, root)
+    return A.top_sellers_per_state(run.silver["silver_order_items"], run.gold["dim_sellers"])
+
+
+def category_translation_gaps(spark, root):
+    run = FirstRun(spark, root)
+    return A.category_translation_gaps(run.raw["products"], run.raw["category_translation"])
+
+
+def orphan_references(spark, root):
+    return AU.orphan_references(FirstRun(spark, root).raw)
+
+
+def shared_review_ids(spark, root):
+    return AU.shared_review_ids(FirstRun(spark, root).raw["order_reviews"])
+
+
+def order_version_conflicts(spark, root):
+    return AU.order_version_conflicts(FirstRun(spark, root).raw["shop_orders"])
+
+
+def payment_value_mismatch(spark, root):
+    raw = FirstRun(spark, root).raw
+    return AU.payment_value_mismatch(raw["order_items"], raw["payments"])
+
+
+def column_null_profile(spark, root):
+    return AU.column_null_profile(FirstRun(spark, root).raw)
+
+
+def approx_monthly_people(spark, root):
+    run = FirstRun(spark, root)
+    return AP.approx_monthly_people(run.raw["shop_orders"], run.raw["customers"])
+
+
+def approx_delivery_quantiles(spark, root):
+    s = FirstRun(spark, root).silver
+    return AP.approx_delivery_quantiles(s["silver_orders"], s["silver_customers"])
+
+
+def approx_product_heavy_hitters(spark, root):
+    return AP.product_heavy_hitters(FirstRun(spark, root).raw["order_items"])
