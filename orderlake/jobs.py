@@ -343,3 +343,16 @@ def approx_delivery_quantiles(spark, root):
 
 def approx_product_heavy_hitters(spark, root):
     return AP.product_heavy_hitters(FirstRun(spark, root).raw["order_items"])
+
+
+# -- models -------------------------------------------------------------------------------
+def review_sentiment_classifier(spark, root):
+    from orderlake.plans import models
+    return models.review_sentiment_classifier(FirstRun(spark, root).raw["order_reviews"])
+
+
+def late_delivery_classifier(spark, root):
+    from orderlake.plans import models
+    raw = FirstRun(spark, root).raw
+    return models.late_delivery_classifier(raw["shop_orders"], raw["customers"],
+                                           raw["order_items"], raw["products"], raw["sellers"])
