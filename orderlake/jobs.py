@@ -356,3 +356,8 @@ def late_delivery_classifier(spark, root):
     raw = FirstRun(spark, root).raw
     return models.late_delivery_classifier(raw["shop_orders"], raw["customers"],
                                            raw["order_items"], raw["products"], raw["sellers"])
+
+
+def customer_rfm_segments(spark, root):
+    raw = FirstRun(spark, root).raw
+    return A.customer_rfm_segments(raw["shop_orders"], raw["customers"], raw["order_items"])

@@ -300,3 +300,57 @@ def category_translation_gaps(products: DataFrame, translation: DataFrame) -> Da
         F.when(F.col("lookup_rows") == 0, F.lit("untranslated")).otherwise(F.lit("ambiguous"))
         .alias("issue"),
         "products", F.col("lookup_rows").cast("bigint").alias("lookup_rows"))
+
+
+# Segment names by recency and frequency score (1 worst, 5 best), checked in this order.
+RFM_SEGMENTS = [
+    ("champions", 4, 4), ("loyal", 3, 4), ("recent", 4, 1), ("promising", 3, 2),
+    ("at_risk", 1, 3), ("hibernating", 1, 1),
+]
+
+
+def _quintile_score(value: F.Column, cuts: F.Column) -> F.Column:
+    """1 to 5 by how many of the four cut points the value exceeds."""
+    return (F.lit(1) + sum((value > cuts[i]).cast("int") for i in range(4))).cast("int")
+
+
+def customer_rfm_segments(orders: DataFrame, customers: DataFrame,
+                          items: DataFrame) -> DataFrame:
+    """Recency, frequency and money per person, scored 1-5 against approximate quintiles.
+
+    Recency is days from the person's last purchase to the latest purchase in the data;
+    frequency is distinct orders; money is the item price of those orders. Quintile cut
+    points come from mergeable quantile sketches over all people (scalar subqueries), so
+    scoring needs no global sort or single-partition window.
+    """
+    ts = F.col("order_purchase_timestamp")
+    person_orders = (_order_people(orders.where(ts.isNotNull()), customers)
+                     .select("customer_unique_id", "order_id", ts).distinct())
+    order_value = (items.groupBy("order_id").agg(F.sum(money("price")).alias("_value")))
+    per_order = (person_orders.groupBy("customer_unique_id", "order_id")
+                 .agg(F.max(ts).alias("_last"))
+                 .join(order_value, "order_id", "left"))
+    people = per_order.groupBy("customer_unique_id").agg(
+        F.max("_last").alias("last_purchase"),
+        F.count(F.lit(1)).alias("frequency"),
+        F.coalesce(F.sum("_value"), F.lit(0).cast("decimal(28,2)")).alias("_money"))
+    latest = orders.agg(F.max(ts)).scalar()
+    scored = people.withColumn("recency_days",
+                               F.datediff(latest, F.col("last_purchase")).cast("bigint"))
+    probs = [0.2, 0.4, 0.6, 0.8]
+    r_cuts = scored.agg(F.percentile_approx("recency_days", probs, 10_000)).scalar()
+    f_cuts = scored.agg(F.percentile_approx("frequency", probs, 10_000)).scalar()
+    m_cuts = scored.agg(F.percentile_approx(F.col("_money").cast("double"), probs,
+                                            10_000)).scalar()
+    r = (F.lit(6) - _quintile_score(F.col("recency_days"), r_cuts)).cast("int")
+    f = _quintile_score(F.col("frequency"), f_cuts)
+    m = _quintile_score(F.col("_money").cast("double"), m_cuts)
+    out = scored.select("customer_unique_id", "recency_days", "frequency",
+                        money_double(F.col("_money")).alias("monetary"),
+                        r.alias("r_score"), f.alias("f_score"), m.alias("m_score"))
+    segment = None
+    for name, rmin, fmin in RFM_SEGMENTS:
+        cond = (F.col("r_score") >= rmin) & (F.col("f_score") >= fmin)
+        segment = (F.when(cond, F.lit(name)) if segment is None
+                   else segment.when(cond, F.lit(name)))
+    return out.withColumn("segment", segment.otherwise(F.lit("other")))

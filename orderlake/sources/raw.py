@@ -16,10 +16,9 @@ CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
 
 
 def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """One raw table stored as Parquet at ``{root}/{name}.parquet``, in its fixed column order."""
-    spec = TABLES[name]
-    df = spark.read.parquet(f"{root}/{name}.parquet")
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in spec.schema])
+    """One raw table stored as Parquet at ``{root}/{name}.parquet``, read with its fixed
+    schema (no footer inference; columns the export lacks read as NULL)."""
+    return spark.read.schema(TABLES[name].schema).parquet(f"{root}/{name}.parquet")
 
 
 def read_all_raw(spark: SparkSession, root: str,
