@@ -118,8 +118,7 @@ def hours_between(start: Column | str, end: Column | str) -> Column:
 
 def elapsed_hours(start: Column | str, end: Column | str) -> Column:
     """Exact elapsed time from start to end in fractional hours."""
-    s, e = _c(start), _c(end)
-    micros = (F.unix_micros(e.cast("timestamp")) - F.unix_micros(s.cast("timestamp")))
+    micros = F.timestamp_diff("MICROSECOND", _c(start), _c(end))
     return micros.cast("double") / F.lit(3_600_000_000.0)
 
 

@@ -15,7 +15,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.functions.expressions import is_late, money
+from orderlake.functions.expressions import elapsed_hours, is_late, money
 from orderlake.operators.relational import delivered_only
 
 HELD_OUT_SUFFIXES = ("e", "f")
@@ -111,10 +111,8 @@ def late_delivery_features(orders: DataFrame, customers: DataFrame, items: DataF
                  F.count_distinct("seller_id").alias("n_sellers"),
                  F.max("seller_state").alias("seller_state"),
                  F.max("shipping_limit_date").alias("ship_limit")))
-    window_hours = (F.unix_micros(F.col("estimate").cast("timestamp"))
-                    - F.unix_micros(F.col("purchase").cast("timestamp"))) / 3.6e9
-    ship_hours = (F.unix_micros(F.col("ship_limit").cast("timestamp"))
-                  - F.unix_micros(F.col("purchase").cast("timestamp"))) / 3.6e9
+    window_hours = elapsed_hours("purchase", "estimate")
+    ship_hours = elapsed_hours("purchase", "ship_limit")
     return (per_order.join(state, "customer_id", "left").join(lines, "order_id", "left")
             .select("order_id", "label",
                     window_hours.alias("window_hours"),
