@@ -1,4 +1,5 @@
 """Column functions: the scalar rules of the cleaned layer and exact decimal rounding."""
 
-from orderlake.functions.expressions import *  # noqa: F401,F403
-from orderlake.functions.expressions import __all__  # noqa: F401
+from orderlake.functions import expressions
+
+__all__ = ["expressions"]

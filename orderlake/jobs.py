@@ -11,7 +11,10 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderlake.operators import approximate as AP
 from orderlake.operators import quality as Q
+from orderlake.plans import analytics as A
+from orderlake.plans import audits as AU
 from orderlake.plans import gold as G
 from orderlake.plans import reports as R
 from orderlake.plans.layers import FirstRun
@@ -220,10 +223,6 @@ def gold_rebuild(spark, root):
 
 
 # -- analyses -----------------------------------------------------------------------------
-from orderlake.operators import approximate as AP  # noqa: E402
-from orderlake.plans import analytics as A  # noqa: E402
-from orderlake.plans import audits as AU  # noqa: E402
-
 
 def monthly_revenue_growth(spark, root):
     return A.monthly_revenue_growth(FirstRun(spark, root).gold["fact_orders"])
