@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
+
 from pyspark.sql import SparkSession
 
 # Settings a job on this library expects. Shuffle partitions are left to the cluster
@@ -36,11 +39,13 @@ def shared_root(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Jobs that cut lineage or keep state write below it, so every executor can read what
-    another wrote. Raises if the session names no such folder.
+    another wrote. Only a local session, whose tasks all run on this machine, may leave the
+    setting out; it then gets a temporary folder. On a cluster a missing setting is an error.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder")
+        if not re.match(r"local(\[|$)", spark.sparkContext.master):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        root = tempfile.mkdtemp(prefix="orderlake-")
+        spark.conf.set("spark.checkpoint.dir", root)
     return root.rstrip("/")
