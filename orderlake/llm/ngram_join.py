@@ -60,17 +60,18 @@ def slot_counts(docs: DataFrame, size: int) -> np.ndarray:
                 grams = [g for g in shingle_sets(words, bounds, size) if len(g)]
                 if grams:
                     total += np.bincount(_slot(np.concatenate(grams)), minlength=len(total))
+        wide = np.uint16 if total.max() < 1 << 16 else np.uint64
         for block, part in enumerate(total.reshape(-1, 1 << BLOCK_BITS)):
             if part.any():
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([block]), pa.array([part.astype(np.uint32).tobytes()])],
+                    [pa.array([block]), pa.array([part.astype(wide).tobytes()])],
                     ["block", "counts"])
 
     def add(batches):
         totals: dict[int, np.ndarray] = {}
         for batch in batches:
             for block, part in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                part = np.frombuffer(part, np.uint32)
+                part = np.frombuffer(part, np.uint16 if len(part) == 2 << BLOCK_BITS else np.uint64)
                 totals[block] = totals.get(block, 0) + part.astype(np.int64)
         for block, total in totals.items():
             level = np.minimum(255, 4 * np.log2(total + 1)).astype(np.uint8)
@@ -96,13 +97,14 @@ def fragment_of_slot(levels: np.ndarray) -> np.ndarray:
 def signatures(docs: DataFrame, levels: Broadcast, size: int, percent: int) -> DataFrame:
     """One row per document: its set's identity, size and the rare start of its n-grams.
 
-    ``node`` names the set, so copies of one text share it; it is null for an empty set.
+    ``node`` names the set, so copies of one text share it; it is null for an empty set. Only the
+    first of the copies that a task meets lists its start.
     ``shared`` tells how common the document's n-grams are on average. The 256 parity bits say,
     for each residue, whether the set holds an odd number of n-grams; two sets differ in at
     least as many n-grams as parity bits.
     """
     def sign(batches):
-        hasher = WordHasher()
+        hasher, met = WordHasher(), set()
         for batch in batches:
             for row, words, bounds, _ in hasher.chunks(batch.column(1)):
                 out = []
@@ -118,8 +120,10 @@ def signatures(docs: DataFrame, levels: Broadcast, size: int, percent: int) -> D
                     first = first[np.argsort(rank[first])]
                     odd = np.bincount((grams & np.uint64(255)).astype(np.int64), minlength=256) & 1
                     bits = np.packbits(odd.astype(np.uint8)).view(np.int64).tolist()
-                    out.append((_node(grams), n, int(1000 * level.mean()), *bits,
-                                grams[first].view(np.int64)))
+                    node = _node(grams)
+                    start = [] if node in met else grams[first].view(np.int64)
+                    met.add(node)
+                    out.append((node, n, int(1000 * level.mean()), *bits, start))
                 columns = list(zip(*out))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(row, len(out))]
@@ -132,8 +136,8 @@ def signatures(docs: DataFrame, levels: Broadcast, size: int, percent: int) -> D
 def segments(docs: DataFrame, nodes: DataFrame, levels: Broadcast, size: int) -> DataFrame:
     """(node, fragment, grams) of the sets named in ``nodes``, made anew from the texts.
 
-    ``nodes`` names one document for each set. A bitmap of fixed size spares most other
-    documents the work; the join removes what it lets through.
+    ``nodes`` names one document for each set. A bitmap of fixed size spares other documents the
+    work; the few that it lets through by chance do no harm.
     """
     bits = 25
     slot = F.coalesce(F.pmod("doc_id", F.lit(1 << bits)), F.lit(0))
@@ -148,7 +152,7 @@ def segments(docs: DataFrame, nodes: DataFrame, levels: Broadcast, size: int) ->
     fragments = spark.sparkContext.broadcast(fragment_of_slot(levels.value))
 
     def cut(batches):
-        hasher = WordHasher()
+        hasher, met = WordHasher(), set()
         for batch in batches:
             keep = batch.column(2).to_numpy(zero_copy_only=False)
             at = np.where(keep > 0, keep + 32767, 0)
@@ -156,8 +160,10 @@ def segments(docs: DataFrame, nodes: DataFrame, levels: Broadcast, size: int) ->
             for _, words, bounds, _ in hasher.chunks(batch.column(1).filter(pa.array(hit > 0))):
                 out = []
                 for grams in shingle_sets(words, bounds, size):
-                    if len(grams):
-                        node, part = _node(grams), fragments.value[_slot(grams)]
+                    node = _node(grams)
+                    if len(grams) and node not in met:
+                        met.add(node)
+                        part = fragments.value[_slot(grams)]
                         out += [(node, f, grams[part == f].view(np.int64))
                                 for f in np.unique(part).tolist()]
                 if out:
@@ -166,9 +172,11 @@ def segments(docs: DataFrame, nodes: DataFrame, levels: Broadcast, size: int) ->
                         [pa.array(node, pa.int64()), pa.array(part, pa.int32()),
                          pa.array(grams, pa.list_(pa.int64()))], ["node", "fragment", "grams"])
 
-    cuts = docs.withColumn("slot", slot).mapInArrow(
-        cut, "node long, fragment int, grams array<long>")
-    return cuts.join(nodes.select("node"), "node", "left_semi").dropDuplicates(["node", "fragment"])
+    cuts = stored(docs.withColumn("slot", slot).mapInArrow(
+        cut, "node long, fragment int, grams array<long>"))
+    key = F.struct("node", "fragment")
+    rows, different = cuts.agg(F.count(key), F.count_distinct(key)).first()
+    return cuts if rows == different else stored(cuts.dropDuplicates(["node", "fragment"]))
 
 
 def _may_link(a: str, b: str, percent: int) -> Column:
@@ -199,7 +207,9 @@ def links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) that are similar enough, by overlaps counted per fragment and summed."""
     side = lambda name: sets.select(F.col("node").alias(name), "fragment",
                                     F.col("grams").alias(f"in_{name}"))
-    parts = pairs.join(side("a"), "a").join(side("b"), ["b", "fragment"])
+    cuts = F.explode(F.sequence(F.lit(0), F.lit(FRAGMENTS - 1))).alias("fragment")
+    parts = (pairs.select("*", cuts).join(side("a"), ["a", "fragment"])
+             .join(side("b"), ["b", "fragment"]))
     overlap = (parts.select("a", "b", "both", F.size(F.array_intersect("in_a", "in_b")).alias("o"))
                .groupBy("a", "b", "both").agg(F.sum("o").alias("o")))
     return overlap.where(F.col("o") * 100 >= (F.col("both") - F.col("o")) * percent).select("a", "b")
@@ -223,13 +233,19 @@ def similar_documents(docs: DataFrame, size: int = 4, percent: int = 85) -> Data
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     levels = docs.sparkSession.sparkContext.broadcast(slot_counts(docs, size))
     signed = stored(signatures(docs, levels, size, percent))
-    one = signed.where("node IS NOT NULL").dropDuplicates(["node"])
-    starts = one.select("node", F.posexplode("start").alias("pos", "gram"))
-    common = starts.groupBy("gram").agg(F.count(F.lit(1)).alias("k")).where("k > 1").select("gram")
-    posts = stored(starts.join(common, "gram").join(one.drop("start"), "node"))
-
-    nodes = stored(posts.select("node", "doc_id").distinct())
-    sets = stored(segments(docs, nodes, levels, size))
+    starts = signed.select("node", F.posexplode("start").alias("pos", "gram"))
+    common = (starts.groupBy("gram").agg(F.min("node").alias("lo"), F.max("node").alias("hi"))
+              .where("lo < hi").select("gram"))
+    known = (signed.where("node IS NOT NULL").groupBy("node", "n", "shared", *PARITY)
+             .agg(F.min("doc_id").alias("doc_id")))
+    posts = stored(starts.join(common, "gram").groupBy("gram", "node").agg(F.min("pos").alias("pos"))
+                   .join(known, "node"))
+    possible = (F.col("x.gram") == F.col("y.gram")) & (F.col("x.node") != F.col("y.node"))
+    possible &= _starts_allow("x", "y", percent) & _may_link("x", "y", percent)
+    nodes = stored(posts.alias("x").join(posts.alias("y"), possible, "left_semi")
+                   .select("node", "doc_id").distinct())
+    posts = posts.join(nodes.select("node"), "node", "left_semi")
+    sets = segments(docs, nodes, levels, size)
 
     hub = posts.groupBy("gram").agg(F.max(F.struct("shared", "node", "n", *PARITY)).alias("h"))
     near = (posts.alias("x").join(hub, "gram")
