@@ -250,7 +250,8 @@ def similar_documents(docs: DataFrame, size: int = 4, percent: int = 85) -> Data
     hub = posts.groupBy("gram").agg(F.max(F.struct("shared", "node", "n", *PARITY)).alias("h"))
     near = (posts.alias("x").join(hub, "gram")
             .where(F.col("x.node") != F.col("h.node")).where(_may_link("x", "h", percent))
-            .select(*_pair("x", "h")).distinct())
+            .groupBy("x.node", "x.n").agg(F.max("h").alias("h")).alias("x")
+            .select(*_pair("x", "x.h")).distinct())
     found = stored(links(near, sets, percent))
 
     groups = components(found)
