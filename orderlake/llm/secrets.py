@@ -61,6 +61,11 @@ def _key(spans: Column) -> Column:
     return F.sha2(F.to_json(spans), 256)
 
 
+def _key_or_none(spans: Column) -> Column:
+    """The key of a list; for an empty one a value that matches none and spreads the rows."""
+    return F.when(F.size(spans) > 0, _key(spans)).otherwise(F.xxhash64("doc_id").cast("string"))
+
+
 def judge(found: DataFrame) -> DataFrame:
     """(key, spans) for every distinct list of candidates in ``found``.
 
@@ -112,7 +117,7 @@ def without_secrets(docs: DataFrame, repository: str = "doc_id", owner: str = "s
                                F.col(owner).alias("owner")).where(F.size("spans") > 0))
     judged = judge(lists).select(F.col("key").alias("_key"), F.col("spans").alias("_spans"))
     out = (docs.withColumn("_found", spans)
-           .withColumn("_key", F.when(F.size("_found") > 0, _key(F.col("_found"))))
+           .withColumn("_key", _key_or_none(F.col("_found")))
            .join(judged, "_key", "left").withColumn("text", redact(F.col("text"), F.col("_spans"))))
     if "n_chars" in docs.columns:
         out = out.withColumn("n_chars", F.when(F.size("_spans") > 0, F.char_length("text"))
@@ -130,7 +135,7 @@ def scan(docs: DataFrame, repository: str = "doc_id", owner: str = "source") ->
                                F.col(owner).alias("owner"), candidates(F.col("text")).alias("spans")))
     judged = judge(found)
     empty = F.array().cast(judged.schema["spans"].dataType)
-    return (found.select("doc_id", F.when(F.size("spans") > 0, _key(F.col("spans"))).alias("key"))
+    return (found.select("doc_id", _key_or_none(F.col("spans")).alias("key"))
             .join(judged, "key", "left").select("doc_id", F.coalesce("spans", empty).alias("spans")))
 
 
