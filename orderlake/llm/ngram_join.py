@@ -238,13 +238,12 @@ def similar_documents(docs: DataFrame, size: int = 4, percent: int = 85) -> Data
               .where("lo < hi").select("gram"))
     known = (signed.where("node IS NOT NULL").groupBy("node", "n", "shared", *PARITY)
              .agg(F.min("doc_id").alias("doc_id")))
-    posts = stored(starts.join(common, "gram").groupBy("gram", "node").agg(F.min("pos").alias("pos"))
-                   .join(known, "node"))
+    posts = (starts.join(common, "gram").groupBy("gram", "node").agg(F.min("pos").alias("pos"))
+             .join(known, "node"))
     possible = (F.col("x.gram") == F.col("y.gram")) & (F.col("x.node") != F.col("y.node"))
     possible &= _starts_allow("x", "y", percent) & _may_link("x", "y", percent)
-    nodes = stored(posts.alias("x").join(posts.alias("y"), possible, "left_semi")
-                   .select("node", "doc_id").distinct())
-    posts = posts.join(nodes.select("node"), "node", "left_semi")
+    posts = stored(posts.alias("x").join(posts.alias("y"), possible, "left_semi"))
+    nodes = posts.select("node", "doc_id").distinct()
     sets = segments(docs, nodes, levels, size)
 
     hub = posts.groupBy("gram").agg(F.max(F.struct("shared", "node", "n", *PARITY)).alias("h"))
