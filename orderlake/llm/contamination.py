@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlake.llm.hashing import SPACES, WordHasher, windows
-from orderlake.llm.storage import stored
+from orderlake.llm.storage import for_python, stored
 
 SEPARATORS = SPACES + string.punctuation.encode()
 MOST_WORDS = 2_000_000      # benchmark words that a task holds at once; more take further passes
@@ -93,7 +93,7 @@ def _hits(docs: DataFrame, items: Items) -> DataFrame:
                          longs(grams), longs([items.words[i] for i in which]), longs(passages)],
                         ["doc_id", "item_id", "n_grams", "grams", "item", "passage"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(search, _HITS)
+    return for_python(docs).select(F.col("doc_id").cast("long"), "text").mapInArrow(search, _HITS)
 
 
 def alignment_scores(items: list[np.ndarray], passages: list[np.ndarray]) -> np.ndarray:

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.llm.labelled import held_out, sample
+from orderlake.llm.storage import for_python
 
 UNDETERMINED = "und"
 FEATURES = 4096
@@ -132,7 +133,8 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     Null texts and texts without a letter get ``und`` and 0. Other columns are kept, but for
     earlier ones of these two names, which are replaced.
     """
-    docs = docs.drop("lang_pred", "score")
+    docs = for_python(docs.drop("lang_pred", "score"))
+
     @F.pandas_udf("lang_pred string, score double")
     def predict(text: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([model.predict(t) for t in text], columns=["lang_pred", "score"])

@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 
 from orderlake.llm.components import components
 from orderlake.llm.hashing import WordHasher, shingle_sets
-from orderlake.llm.storage import stored
+from orderlake.llm.storage import for_python, stored
 
 SLOT_BITS = 21          # n-gram counts are kept in 2**21 slots, whatever the corpus size
 BLOCK_BITS = 16
@@ -230,7 +230,7 @@ def similar_documents(docs: DataFrame, size: int = 4, percent: int = 85) -> Data
     with the most typical one it shares a rare n-gram with; afterwards only pairs whose two
     documents are not yet connected are candidates. No pair that could connect more is left out.
     """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    docs = for_python(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"))
     levels = docs.sparkSession.sparkContext.broadcast(slot_counts(docs, size))
     signed = stored(signatures(docs, levels, size, percent))
     starts = signed.select("node", F.posexplode("start").alias("pos", "gram"))

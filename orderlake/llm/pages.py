@@ -15,6 +15,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from orderlake.llm.storage import for_python
+
 #: Elements without an end tag.
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that stay within a line of text.
@@ -146,7 +148,7 @@ def host_paths(pages: DataFrame) -> DataFrame:
     def vote(html: pd.Series) -> pd.Series:
         return pd.Series([best_path(read_page(h)) for h in html], dtype=object)
 
-    votes = (pages.select(host(F.col("url")).alias("host"), vote("html").alias("path"))
+    votes = (for_python(pages).select(host(F.col("url")).alias("host"), vote("html").alias("path"))
              .where("path IS NOT NULL").groupBy("host", "path").agg(F.count(F.lit(1)).alias("n")))
     order = Window.partitionBy("host").orderBy(F.desc("n"), "path")
     return (votes.withColumn("rank", F.row_number().over(order)).where(F.col("rank") == 1)

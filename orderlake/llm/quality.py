@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.llm.labelled import held_out, sample
+from orderlake.llm.storage import for_python
 
 PIECE = 1024            # bytes compressed at once, so that the dictionary counts all along a text
 SNIPPET = 256           # bytes of one labelled text that stand together in a dictionary
@@ -101,7 +102,7 @@ def rate(docs: DataFrame, model: CompressionModel) -> DataFrame:
     def score(text: pd.Series) -> pd.Series:
         return pd.Series([model.score(t) for t in text], dtype="float64")
 
-    return docs.withColumn("score", score("text"))
+    return for_python(docs).withColumn("score", score("text"))
 
 
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -16,3 +16,13 @@ def stored(df: DataFrame) -> DataFrame:
     path = f"{shared_root(spark)}/llm-{uuid.uuid4().hex}"
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def for_python(texts: DataFrame) -> DataFrame:
+    """``texts`` unchanged, for functions that read whole texts in Python.
+
+    Makes the session hand over at most 8 MB at once, so that neither long documents nor many
+    of them fill an executor's memory.
+    """
+    texts.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "8m")
+    return texts

@@ -11,6 +11,8 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from orderlake.llm.storage import for_python
+
 #: How the byte-pair vocabularies read here split a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -30,7 +32,7 @@ def token_counts(docs: DataFrame, vocabulary: str) -> DataFrame:
         for text in batches:
             yield pd.Series([len(encoding.encode_ordinary(t)) if t else 0 for t in text], dtype="int64")
 
-    return docs.withColumn("n_tokens", count("text"))
+    return for_python(docs).withColumn("n_tokens", count("text"))
 
 
 def length_histogram(counted: DataFrame) -> DataFrame:
