@@ -25,18 +25,21 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
     Of repeated rows one stays. Documents without an id stay if no other one is like them.
     """
-    groups = stored(ngram_join.similar_documents(docs))
-    kept = (groups.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-            .select(F.col("doc_id").alias("_kept")).distinct())
-    docs = docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_kept")), "left_semi")
-    same = Window.partitionBy("doc_id", F.xxhash64("text")).orderBy("doc_id")
-    return docs.withColumn("_row", F.row_number().over(same)).where("_row = 1").drop("_row")
+    groups = ngram_join.similar_documents(docs)
+    no_id = F.lit(-2**63)
+    kept = stored(groups.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
+                  .select(F.coalesce("doc_id", no_id).alias("_id")).distinct())
+    docs = docs.withColumn("_id", F.coalesce("doc_id", no_id)).join(kept, "_id", "left_semi")
+    same = Window.partitionBy("_id", F.xxhash64("text")).orderBy("_id")
+    return docs.withColumn("_row", F.row_number().over(same)).where("_row = 1").drop("_row", "_id")
 
 
 def remove_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold an item of the benchmark, verbatim or edited."""
     found = contamination.contaminated(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    # stored, their size is known, and Spark need not move the texts if the ids are few
+    found = stored(found.select("doc_id").distinct())
+    return docs.join(found, "doc_id", "left_anti").select(*docs.columns)
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -112,17 +112,16 @@ def without_secrets(docs: DataFrame, repository: str = "doc_id", owner: str = "s
 
     Null texts stay null. A column n_chars, if there is one, is set to the new length.
     """
-    spans = candidates(F.col("text"))
-    lists = stored(docs.select(spans.alias("spans"), F.col(repository).alias("repository"),
-                               F.col(owner).alias("owner")).where(F.size("spans") > 0))
-    judged = judge(lists).select(F.col("key").alias("_key"), F.col("spans").alias("_spans"))
-    out = (docs.withColumn("_found", spans)
-           .withColumn("_key", _key_or_none(F.col("_found")))
-           .join(judged, "_key", "left").withColumn("text", redact(F.col("text"), F.col("_spans"))))
+    marked = stored(docs.withColumn("_found", candidates(F.col("text"))))
+    few = marked.where(F.size("_found") > 0)
+    judged = judge(few.select(F.col("_found").alias("spans"), F.col(repository).alias("repository"),
+                              F.col(owner).alias("owner")))
+    judged = judged.select(F.col("key").alias("_key"), F.col("spans").alias("_spans"))
+    few = (few.withColumn("_key", _key(F.col("_found"))).join(judged, "_key")
+           .withColumn("text", redact(F.col("text"), F.col("_spans"))))
     if "n_chars" in docs.columns:
-        out = out.withColumn("n_chars", F.when(F.size("_spans") > 0, F.char_length("text"))
-                             .otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType))
-    return out.select(*docs.columns)
+        few = few.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
+    return marked.where(F.size("_found") == 0).select(*docs.columns).union(few.select(*docs.columns))
 
 
 def scan(docs: DataFrame, repository: str = "doc_id", owner: str = "source") -> DataFrame:
