@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orderlake.llm.storage import for_python
+from orderlake.llm.storage import for_python, stored
 
 #: Elements without an end tag.
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -167,7 +167,8 @@ def main_text(pages: DataFrame) -> DataFrame:
     def read(html: pd.Series, path: pd.Series) -> pd.Series:
         return pd.Series([text_at(read_page(h), p) for h, p in zip(html, path)], dtype=object)
 
-    paths = host_paths(pages).select(F.col("host").alias("_host"), F.col("path").alias("_path"))
+    # stored, their size is known, and Spark need not move the pages if the hosts are few
+    paths = stored(host_paths(pages)).select(F.col("host").alias("_host"), F.col("path").alias("_path"))
     kept = [c for c in pages.columns if c != "text"]
     return (pages.withColumn("_host", host(F.col("url"))).join(paths, "_host", "left")
             .select(*kept, read("html", "_path").alias("text")))
