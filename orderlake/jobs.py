@@ -17,7 +17,8 @@ from orderlake.plans import analytics as A
 from orderlake.plans import audits as AU
 from orderlake.plans import gold as G
 from orderlake.plans import reports as R
-from orderlake.plans.layers import FirstRun
+from orderlake.plans.layers import FirstRun, build_gold
+from orderlake.plans.silver import SILVER_BUILDERS
 from orderlake.session import shared_root
 from orderlake.sources.store import TableStore
 
@@ -181,7 +182,11 @@ def late_rate_warning(spark, root, limit: float = Q.LATE_RATE_LIMIT):
 
 
 def quality_suite(spark, root):
-    return Q.quality_suite(FirstRun(spark, root).gold)
+    """All checks over gold; the wide table is stored once and read by every check."""
+    silver = FirstRun(spark, root).silver
+    silver = {name: silver[name] for name in SILVER_BUILDERS}
+    obt = fresh_store(spark, "checks").replace(build_gold(silver)["obt_orders"], "gold", "obt_orders")
+    return Q.quality_suite(build_gold(silver, obt=obt))
 
 
 # -- stored layers ------------------------------------------------------------------------
@@ -197,10 +202,10 @@ def bronze_category_translation(spark, root):
     """The bronze lookup after two runs: replaced whole by the latest staging each time."""
     from orderlake.plans import pipeline as P
     store = fresh_store(spark, "lookup")
-    sources = P.parquet_sources(spark, root)
+    only = ("category_translation",)
     for run_id in ("day1", "day2"):
-        P.staging_load(store, sources, run_id)
-        P.bronze_load(store, run_id)
+        P.staging_load(store, P.parquet_sources(spark, root), run_id, only)
+        P.bronze_load(store, run_id, only)
     return store.read("bronze", "category_translation")
 
 

@@ -63,12 +63,3 @@ def incremental_rows(spec: TableSpec, src: DataFrame, stored: DataFrame | None)
     if spec.rule == "new_key":
         return new_key_filter(src, stored, spec.keys[0])
     return src
-
-
-def apply_increment(spec: TableSpec, stored: DataFrame | None, taken: DataFrame) -> DataFrame:
-    """The table's next contents once the taken rows are applied by the table's rule."""
-    if stored is None or spec.rule == "replace":
-        return taken
-    if spec.rule == "cursor":
-        return merge_upsert(stored, taken, spec.keys)
-    return stored.unionByName(taken)

@@ -1,10 +1,13 @@
 """Whole-pipeline jobs: staging, bronze, silver, gold and the checks, on a ``TableStore``.
 
 A run has an id (for a daily run, the day). Every table a run writes is published
-atomically with that id, so a run that stopped part way can be started again with the same
-id: tables it already published are left alone and the rest are computed from the versions
-the stopped run left current, which are exactly the inputs an uninterrupted run would have
-used. Nothing is loaded twice.
+atomically with that id and a mark of what it was made from, so a run that stopped part way can
+be started again with the same id: staging is loaded anew, tables already made from the same
+rows are left alone and the rest are computed from the versions the stopped run left current,
+which are exactly the inputs an uninterrupted run would have used. Nothing is loaded twice, and
+an export that has changed since is not taken for the old one.
+
+A daily load writes its new rows beside the stored ones; it does not copy a table.
 
 Layers run in order and each can also run on its own. Gold is rebuilt whole every run, and
 the checks run after gold is written; they do not gate it.
@@ -12,18 +15,19 @@ the checks run after gold is written; they do not gate it.
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from orderlake.operators.incremental import apply_increment, incremental_rows
+from orderlake.operators.incremental import incremental_rows
 from orderlake.operators.quality import quality_suite
 from orderlake.plans.layers import build_gold
 from orderlake.plans import gold as G
 from orderlake.plans.silver import SILVER_BUILDERS
-from orderlake.schemas import RAW_TABLE_NAMES, TABLES
+from orderlake.schemas import RAW_TABLE_NAMES, TABLES, TableSpec
 from orderlake.sources.raw import csv_ingest, read_raw
 from orderlake.sources.store import TableStore
 
@@ -63,27 +67,45 @@ def _counts(store: TableStore, layer: str, names) -> DataFrame:
 
 
 # -- layers -----------------------------------------------------------------------------
-def staging_load(store: TableStore, sources: dict[str, DataFrame], run_id: str) -> DataFrame:
+def _run_from(store: TableStore, run_id: str, *inputs: tuple[str, str]) -> str:
+    """The run id with a mark of the runs that made the input tables."""
+    made = ",".join(store.run_of(*i) for i in inputs)
+    return f"{run_id}@{hashlib.sha256(made.encode()).hexdigest()[:12]}"
+
+
+def _apply(store: TableStore, layer: str, name: str, spec: TableSpec, taken: DataFrame,
+           run_id: str) -> None:
+    """Store the taken rows by the table's rule."""
+    if spec.rule == "cursor":
+        store.upsert(taken, layer, name, spec.keys, run_id)
+    elif spec.rule == "new_key":
+        store.append(taken, layer, name, run_id)
+    else:
+        store.replace(taken, layer, name, run_id)
+
+
+def staging_load(store: TableStore, sources: dict[str, DataFrame], run_id: str,
+                 only: tuple[str, ...] = RAW_TABLE_NAMES) -> DataFrame:
     """Replace each staging table with its export; rows loaded per table."""
-    for name in RAW_TABLE_NAMES:
-        if not store.written_by("staging", name, run_id):
-            store.replace(sources[name], "staging", name, run_id)
-    return _counts(store, "staging", RAW_TABLE_NAMES)
+    for name in only:
+        store.replace(sources[name], "staging", name, run_id, fingerprint=True)
+    return _counts(store, "staging", only)
 
 
-def bronze_load(store: TableStore, run_id: str) -> DataFrame:
+def bronze_load(store: TableStore, run_id: str,
+                only: tuple[str, ...] = RAW_TABLE_NAMES) -> DataFrame:
     """Apply each table's incremental rule from staging to bronze; rows stored per table.
 
     On a first run (nothing stored) every staging table is stored unchanged.
     """
-    for name, spec in TABLES.items():
-        if store.written_by("bronze", name, run_id):
+    for name in only:
+        run = _run_from(store, run_id, ("staging", name))
+        if store.written_by("bronze", name, run):
             continue
-        staging = store.read("staging", name)
-        stored = store.read_or_none("bronze", name)
-        taken = incremental_rows(spec, staging, stored)
-        store.replace(apply_increment(spec, stored, taken), "bronze", name, run_id)
-    return _counts(store, "bronze", RAW_TABLE_NAMES)
+        taken = incremental_rows(TABLES[name], store.read("staging", name),
+                                 store.read_or_none("bronze", name))
+        _apply(store, "bronze", name, TABLES[name], taken, run)
+    return _counts(store, "bronze", only)
 
 
 def silver_build(store: TableStore, run_id: str,
@@ -97,23 +119,23 @@ def silver_build(store: TableStore, run_id: str,
     for silver_name, (source, fn) in SILVER_BUILDERS.items():
         if only is not None and silver_name not in only:
             continue
-        if store.written_by("silver", silver_name, run_id):
+        run = _run_from(store, run_id, ("bronze", source))
+        if store.written_by("silver", silver_name, run):
             continue
-        spec = TABLES[source]
-        bronze = store.read("bronze", source)
-        stored = store.read_or_none("silver", silver_name)
-        taken = incremental_rows(spec, bronze, stored)
+        taken = incremental_rows(TABLES[source], store.read("bronze", source),
+                                 store.read_or_none("silver", silver_name))
         if silver_name == "silver_products":
             cleaned = fn(taken, store.read("bronze", "category_translation"))
         else:
             cleaned = fn(taken)
-        store.replace(apply_increment(spec, stored, cleaned), "silver", silver_name, run_id)
+        _apply(store, "silver", silver_name, TABLES[source], cleaned, run)
     return _counts(store, "silver", SILVER_TABLES)
 
 
 def gold_rebuild(store: TableStore, run_id: str) -> DataFrame:
     """Replace every gold table from silver; the wide table first, then what reads it."""
     silver = {name: store.read("silver", name) for name in SILVER_TABLES}
+    run_id = _run_from(store, run_id, *(("silver", name) for name in SILVER_TABLES))
     if not store.written_by("gold", "obt_orders", run_id):
         obt_plan = build_gold(silver)["obt_orders"]
         store.replace(obt_plan, "gold", "obt_orders", run_id)
@@ -157,11 +179,12 @@ def _run_report(store: TableStore, checks: DataFrame) -> RunResult:
 
 def daily_run(store: TableStore, sources: dict[str, DataFrame] | None, run_id: str,
               layers: tuple[str, ...] = LAYERS + ("check",),
-              fail_on_error: bool = False) -> RunResult | DataFrame:
+              fail_on_error: bool = True) -> RunResult | DataFrame:
     """One run of the chosen layers, in order. The first run on an empty store is a full
-    refresh; later runs are incremental. With every layer, returns a ``RunResult`` (and
-    raises ``QualityGateError`` after writing when asked to and an error check failed);
-    otherwise returns the row counts of the last layer run.
+    refresh; later runs are incremental. With the checks, returns a ``RunResult``, or raises
+    ``QualityGateError``, which carries the same report, after everything is written if an
+    error-level check failed and ``fail_on_error`` holds. Otherwise returns the row counts of
+    the last layer run.
     """
     last = None
     if "staging" in layers:
@@ -181,7 +204,7 @@ def daily_run(store: TableStore, sources: dict[str, DataFrame] | None, run_id: s
 
 
 def full_refresh_run(store: TableStore, sources: dict[str, DataFrame], run_id: str = "full",
-                     fail_on_error: bool = False) -> RunResult:
+                     fail_on_error: bool = True) -> RunResult:
     """From raw exports to checked gold on an empty store."""
     if store.commits():
         raise ValueError("a full refresh starts from an empty store")

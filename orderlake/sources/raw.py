@@ -35,7 +35,8 @@ def normalize_headers(df: DataFrame) -> DataFrame:
 def csv_ingest(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read a headed CSV export of raw table ``name`` into its fixed schema.
 
-    Quoted fields may hold commas, doubled quotes, CR/LF and any UTF-8 text; an empty
+    Quoted fields may hold commas, doubled quotes and any UTF-8 text, in reviews also CR/LF;
+    other exports have one record per line, so large files are read in parallel. An empty
     unquoted field is NULL and ``""`` is an empty string. The header is checked against the
     schema by name (case-insensitively), and a malformed record fails the read instead of
     being dropped or nulled.
@@ -45,7 +46,7 @@ def csv_ingest(spark: SparkSession, path: str, name: str) -> DataFrame:
           .schema(spec.schema)
           .option("header", True)
           .option("enforceSchema", False)
-          .option("multiLine", True)
+          .option("multiLine", name == "order_reviews")
           .option("quote", '"')
           .option("escape", '"')
           .option("encoding", "UTF-8")

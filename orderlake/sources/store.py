@@ -2,22 +2,25 @@
 
 Layout under ``root``::
 
-    {layer}/{table}/v{seq:06d}-{token}/part-*.parquet   one folder per written version
+    {layer}/{table}/v{seq:06d}-{token}/part-*.parquet   one folder per write
     _commits/part-*.json                                 the commit log
 
-A version becomes visible only when its commit record lands in ``_commits`` after the data
-write has finished, so a reader sees either the old or the new contents of a table, never a
-half-written one. Each record carries the id of the run that wrote it, which lets a stopped
-run resume without writing a table twice. Writing a new version never touches the version
-being read, so a table can be rebuilt from its own previous contents (Spark cannot overwrite
-a Parquet folder it is reading).
+A version of a table is a list of such folders, its parts. It becomes visible only when its
+commit record lands in ``_commits`` after the data write has finished, so a reader sees either
+the old or the new contents of a table, never a half-written one. Appending rows adds a part
+and leaves the others in place; an upsert rewrites only the parts that hold a replaced key. Once
+a table has many parts, the next write joins them.
 
-Old versions are kept; retention is left to the operator of the store.
+Each record carries the id of the run that wrote it, which lets a stopped run resume without
+writing a table twice. Writing never touches the folders being read, so a table can be rebuilt
+from its own previous contents. Old folders are kept; removing them is left to the operator of
+the store.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 from datetime import datetime, timezone
 
 from pyspark.errors import AnalysisException
@@ -25,6 +28,8 @@ from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from orderlake.operators.incremental import merge_upsert
+
 COMMIT_SCHEMA = T.StructType([
     T.StructField("layer", T.StringType()),
     T.StructField("table_name", T.StringType()),
@@ -33,8 +38,12 @@ COMMIT_SCHEMA = T.StructType([
     T.StructField("run_id", T.StringType()),
     T.StructField("rows", T.LongType()),
     T.StructField("committed_at", T.TimestampType()),
+    T.StructField("parts", T.ArrayType(T.StringType())),
+    T.StructField("part_rows", T.ArrayType(T.LongType())),
 ])
 
+MOST_PARTS = 50
+
 
 class TableStore:
     """Versioned Parquet tables grouped in layers (staging, bronze, silver, gold)."""
@@ -54,7 +63,9 @@ class TableStore:
         if self._log_cache is None:
             try:
                 rows = self.spark.read.schema(COMMIT_SCHEMA).json(self._log_path()).collect()
-            except AnalysisException:
+            except AnalysisException as e:
+                if e.getCondition() != "PATH_NOT_FOUND":
+                    raise
                 rows = []
             self._log_cache = rows
         return self._log_cache
@@ -75,7 +86,10 @@ class TableStore:
         latest = self._latest(layer, name)
         if latest is None:
             raise KeyError(f"no stored table {layer}.{name}")
-        return self.spark.read.parquet(self.table_path(layer, name, latest.version))
+        return self._parts(layer, name, latest.parts)
+
+    def _parts(self, layer: str, name: str, parts: list[str]) -> DataFrame:
+        return self.spark.read.parquet(*[self.table_path(layer, name, p) for p in parts])
 
     def read_or_none(self, layer: str, name: str) -> DataFrame | None:
         return self.read(layer, name) if self.exists(layer, name) else None
@@ -85,28 +99,84 @@ class TableStore:
         latest = self._latest(layer, name)
         return latest is not None and latest.run_id == run_id
 
+    def ever_written_by(self, layer: str, name: str, run_id: str) -> bool:
+        """True when any version of the table was written by run ``run_id``."""
+        return any(r.run_id == run_id for r in self.commits()
+                   if r.layer == layer and r.table_name == name)
+
+    def run_of(self, layer: str, name: str) -> str:
+        """The id of the run that wrote the current version; empty if there is none."""
+        latest = self._latest(layer, name)
+        return "" if latest is None else latest.run_id
+
     def row_count(self, layer: str, name: str) -> int:
         latest = self._latest(layer, name)
         return 0 if latest is None else latest.rows
 
     # -- writing ----------------------------------------------------------------------
-    def replace(self, df: DataFrame, layer: str, name: str, run_id: str = "manual") -> DataFrame:
+    def replace(self, df: DataFrame, layer: str, name: str, run_id: str = "manual",
+                fingerprint: bool = False) -> DataFrame:
         """Write ``df`` as the new version of a table and return the stored contents.
 
+        With ``fingerprint``, a checksum of the rows, whatever their order, is added to the run
+        id, so that the same id with other rows counts as another run.
+        """
+        return self._write(df, layer, name, run_id, [], [], fingerprint)
+
+    def append(self, df: DataFrame, layer: str, name: str, run_id: str = "manual") -> DataFrame:
+        """Add the rows of ``df`` to a table; what is stored stays where it is."""
+        latest = self._latest(layer, name)
+        if latest is None:
+            return self.replace(df, layer, name, run_id)
+        if len(latest.parts) >= MOST_PARTS:
+            return self.replace(self.read(layer, name).unionByName(df), layer, name, run_id)
+        return self._write(df, layer, name, run_id, latest.parts, latest.part_rows)
+
+    def upsert(self, df: DataFrame, layer: str, name: str, keys: Sequence[str],
+               run_id: str = "manual") -> DataFrame:
+        """Add the rows of ``df`` and drop stored rows with the same keys; see ``merge_upsert``.
+
+        Only parts that hold a dropped row are written anew.
+        """
+        latest = self._latest(layer, name)
+        if latest is None:
+            return self.replace(df, layer, name, run_id)
+        part = F.regexp_extract("_metadata.file_path", "/(v[0-9]+-[0-9a-f]+)/[^/]*$", 1)
+        held = (self.read(layer, name).select(*keys, part.alias("_part"))
+                .join(df.select(*keys), list(keys), "left_semi").select("_part").distinct())
+        touched = {r["_part"] for r in held.collect()}  # at most MOST_PARTS names
+        if not touched:
+            return self.append(df, layer, name, run_id)
+        if len(latest.parts) >= MOST_PARTS:
+            touched = set(latest.parts)
+        merged = merge_upsert(self._parts(layer, name, sorted(touched)), df, keys)
+        left = [(p, n) for p, n in zip(latest.parts, latest.part_rows) if p not in touched]
+        return self._write(merged, layer, name, run_id, [p for p, _ in left], [n for _, n in left])
+
+    def _write(self, df: DataFrame, layer: str, name: str, run_id: str, parts: list[str],
+               part_rows: list[int], fingerprint: bool = False) -> DataFrame:
+        """Write ``df`` as one part and publish it together with ``parts``.
+
         The data lands in a fresh folder; the version is published by appending one commit
         record afterwards. A failure before that leaves the previous version current.
         """
         latest = self._latest(layer, name)
         seq = 1 if latest is None else latest.seq + 1
         version = f"v{seq:06d}-{uuid.uuid4().hex[:8]}"
-        path = self.table_path(layer, name, version)
         counted = Observation(f"rows_{uuid.uuid4().hex[:8]}")
-        df.observe(counted, F.count(F.lit(1)).alias("rows")).write.mode(
-            "errorifexists").parquet(path)
+        measures = [F.count(F.lit(1)).alias("rows")]
+        if fingerprint:
+            measures.append(F.sum(F.pmod(F.xxhash64(*df.columns), F.lit(1 << 31))).alias("sum"))
+        df.observe(counted, *measures).write.mode("errorifexists").parquet(
+            self.table_path(layer, name, version))
         rows = int(counted.get["rows"])
-        entry = (layer, name, seq, version, run_id, rows, datetime.now(timezone.utc))
+        if fingerprint:
+            run_id = f"{run_id}#{rows}-{counted.get['sum'] or 0}"
+        parts, part_rows = [*parts, version], [*part_rows, rows]
+        entry = (layer, name, seq, version, run_id, sum(part_rows), datetime.now(timezone.utc),
+                 parts, part_rows)
         record = self.spark.createDataFrame([entry], COMMIT_SCHEMA)
         record.coalesce(1).write.mode("append").json(self._log_path())
         if self._log_cache is not None:
             self._log_cache = self._log_cache + [Row(**dict(zip(COMMIT_SCHEMA.names, entry)))]
-        return self.spark.read.parquet(path)
+        return self._parts(layer, name, parts)

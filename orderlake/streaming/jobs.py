@@ -6,8 +6,9 @@ Sinks are exactly-once:
 
 * append-only tables use Spark's file sink, whose commit log hides unfinished files;
 * tables that change (running totals, latest state) are published through ``TableStore``
-  from ``foreachBatch``, tagged with the micro-batch id, so a batch that is replayed after a
-  failure finds its version already published and is skipped.
+  from ``foreachBatch``, tagged with the stream's and the micro-batch's id, so a batch that is
+  replayed after a failure finds its version already published and is skipped. A stream's id is
+  kept in its checkpoint; with a new checkpoint, batches count from 0 under another id.
 
 ``trigger_once=True`` processes what is there and stops (``availableNow``); otherwise the
 query keeps running and the caller owns it.
@@ -15,6 +16,7 @@ query keeps running and the caller owns it.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,13 +49,14 @@ def _start(writer, trigger_once: bool) -> StreamingQuery:
     return query
 
 
-def publish_each_batch(store: TableStore, name: str,
+def publish_each_batch(store: TableStore, name: str, checkpoint: str,
                        merge: Callable[[DataFrame, DataFrame | None], DataFrame]):
     """A ``foreachBatch`` function that publishes ``merge(batch, current)`` as table
-    ``name``; a replayed batch id that is already published is skipped."""
+    ``name``; a batch that this stream has already published is skipped."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        run_id = f"batch-{batch_id}"
-        if store.written_by(STREAM_LAYER, name, run_id):
+        about = store.spark.read.text(f"{checkpoint}/metadata").first()[0]
+        run_id = f"stream-{json.loads(about)['id']}-{batch_id}"
+        if store.ever_written_by(STREAM_LAYER, name, run_id):
             return
         current = store.read_or_none(STREAM_LAYER, name)
         store.replace(merge(batch, current), STREAM_LAYER, name, run_id)
@@ -104,7 +107,7 @@ def orders_latest_state(spark: SparkSession, source: str, store: TableStore, che
         return untouched.unionByName(_latest_orders(touched))
 
     writer = (stream_source(spark, source, "shop_orders").writeStream
-              .foreachBatch(publish_each_batch(store, "orders_latest_state", merge))
+              .foreachBatch(publish_each_batch(store, "orders_latest_state", checkpoint, merge))
               .option("checkpointLocation", checkpoint))
     return _start(writer, trigger_once)
 
@@ -114,7 +117,7 @@ def _complete_aggregate(spark: SparkSession, aggregated: DataFrame, store: Table
                         name: str, checkpoint: str, trigger_once: bool) -> StreamingQuery:
     """Publish the whole (small) aggregate after every micro-batch."""
     writer = (aggregated.writeStream.outputMode("complete")
-              .foreachBatch(publish_each_batch(store, name, lambda batch, _: batch))
+              .foreachBatch(publish_each_batch(store, name, checkpoint, lambda batch, _: batch))
               .option("checkpointLocation", checkpoint))
     return _start(writer, trigger_once)
 
