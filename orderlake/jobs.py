@@ -15,6 +15,7 @@ from orderlake.operators import approximate as AP
 from orderlake.operators import quality as Q
 from orderlake.plans import analytics as A
 from orderlake.plans import audits as AU
+from orderlake.plans import behaviour as B
 from orderlake.plans import gold as G
 from orderlake.plans import reports as R
 from orderlake.plans.layers import FirstRun, build_gold
@@ -365,3 +366,27 @@ def late_delivery_classifier(spark, root):
 def customer_rfm_segments(spark, root):
     raw = FirstRun(spark, root).raw
     return A.customer_rfm_segments(raw["shop_orders"], raw["customers"], raw["order_items"])
+
+
+# -- behaviour over time ------------------------------------------------------------------
+def repeat_purchase_interval(spark, root):
+    run = FirstRun(spark, root)
+    return B.repeat_purchase_interval(run.raw["shop_orders"], run.raw["customers"],
+                                      run.gold["dim_customers"])
+
+
+def seller_late_share_by_month(spark, root):
+    run = FirstRun(spark, root)
+    return B.seller_late_share_by_month(run.raw["order_items"], run.silver["silver_orders"])
+
+
+def categories_bought_together(spark, root):
+    run = FirstRun(spark, root)
+    return B.categories_bought_together(run.silver["silver_order_items"], run.gold["dim_products"])
+
+
+def customer_address_history(spark, root):
+    """The stored history table, replaced whole."""
+    run = FirstRun(spark, root)
+    history = B.customer_address_history(run.silver["silver_orders"], run.silver["silver_customers"])
+    return fresh_store(spark, "addresses").replace(history, "gold", "customer_address_history")

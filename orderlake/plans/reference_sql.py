@@ -34,4 +34,4 @@ def statement(name: str) -> str:
     before = DERIVED[:DERIVED.index(name)] if name in DERIVED else DERIVED
     ctes = ",\n".join(f"{d} AS (\n{sql_text(d)}\n)" for d in before)
     body = sql_text(name)
-    return f"WITH {ctes}\n{body}" if ctes else body
+    return f"WITH {ctes}\nSELECT * FROM (\n{body}\n)" if ctes else body
