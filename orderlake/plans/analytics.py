@@ -302,10 +302,10 @@ def category_translation_gaps(products: DataFrame, translation: DataFrame) -> Da
         "products", F.col("lookup_rows").cast("bigint").alias("lookup_rows"))
 
 
-# Segment names by recency and frequency score (1 worst, 5 best), checked in this order.
+# Segment names by least recency and frequency score (1 worst, 5 best), checked in this order.
 RFM_SEGMENTS = [
-    ("champions", 4, 4), ("loyal", 3, 4), ("recent", 4, 1), ("promising", 3, 2),
-    ("at_risk", 1, 3), ("hibernating", 1, 1),
+    ("champions", 4, 3), ("loyal", 3, 2), ("recent", 4, 1), ("promising", 3, 1),
+    ("at_risk", 1, 2), ("hibernating", 1, 1),
 ]
 
 
@@ -316,12 +316,13 @@ def _quintile_score(value: F.Column, cuts: F.Column) -> F.Column:
 
 def customer_rfm_segments(orders: DataFrame, customers: DataFrame,
                           items: DataFrame) -> DataFrame:
-    """Recency, frequency and money per person, scored 1-5 against approximate quintiles.
+    """Recency, frequency and money per person, each scored 1-5.
 
     Recency is days from the person's last purchase to the latest purchase in the data;
-    frequency is distinct orders; money is the item price of those orders. Quintile cut
-    points come from mergeable quantile sketches over all people (scalar subqueries), so
-    scoring needs no global sort or single-partition window.
+    frequency is distinct orders; money is the item price of those orders. Frequency is scored
+    by the number of orders itself, five and more being 5, as most people have one. The others
+    are scored against quintile cut points from mergeable quantile sketches over all people (one
+    scalar subquery), so scoring needs no global sort or single-partition window.
     """
     ts = F.col("order_purchase_timestamp")
     person_orders = (_order_people(orders.where(ts.isNotNull()), customers)
@@ -338,13 +339,12 @@ def customer_rfm_segments(orders: DataFrame, customers: DataFrame,
     scored = people.withColumn("recency_days",
                                F.datediff(latest, F.col("last_purchase")).cast("bigint"))
     probs = [0.2, 0.4, 0.6, 0.8]
-    r_cuts = scored.agg(F.percentile_approx("recency_days", probs, 10_000)).scalar()
-    f_cuts = scored.agg(F.percentile_approx("frequency", probs, 10_000)).scalar()
-    m_cuts = scored.agg(F.percentile_approx(F.col("_money").cast("double"), probs,
-                                            10_000)).scalar()
-    r = (F.lit(6) - _quintile_score(F.col("recency_days"), r_cuts)).cast("int")
-    f = _quintile_score(F.col("frequency"), f_cuts)
-    m = _quintile_score(F.col("_money").cast("double"), m_cuts)
+    cuts = scored.agg(F.struct(
+        F.percentile_approx("recency_days", probs, 10_000).alias("r"),
+        F.percentile_approx(F.col("_money").cast("double"), probs, 10_000).alias("m"))).scalar()
+    r = (F.lit(6) - _quintile_score(F.col("recency_days"), cuts["r"])).cast("int")
+    f = F.least("frequency", F.lit(5)).cast("int")
+    m = _quintile_score(F.col("_money").cast("double"), cuts["m"])
     out = scored.select("customer_unique_id", "recency_days", "frequency",
                         money_double(F.col("_money")).alias("monetary"),
                         r.alias("r_score"), f.alias("f_score"), m.alias("m_score"))

@@ -43,8 +43,9 @@ def review_sentiment_classifier(reviews: DataFrame) -> DataFrame:
     """Predicted sentiment of held-out reviews, learnt from the comment text of the rest.
 
     Word unigram and bigram counts feed a multinomial naive Bayes model (one pass over the
-    data to train); rows are weighted by inverse class frequency so the rarer labels are not
-    drowned out by the commonest one.
+    data to train). Rows are weighted by the root of inverse class frequency, so the rarer
+    labels are not drowned out by the commonest one, and counts are smoothed lightly, as there
+    are far more features than words in a small export.
     """
     examples = (reviews.where(F.col("review_comment_message").isNotNull()
                               & F.col("review_score").between(1, 5))
@@ -53,10 +54,11 @@ def review_sentiment_classifier(reviews: DataFrame) -> DataFrame:
                 .distinct())
     train = examples.where(~held_out("review_id"))
     test = examples.where(held_out("review_id"))
-    counts = train.groupBy("label_name").agg(F.count(F.lit(1)).alias("_n"))
-    total = train.agg(F.count(F.lit(1))).scalar()
-    weighted = train.join(counts, "label_name").withColumn(
-        "weight", total / (F.col("_n") * F.lit(3.0)))
+    names = ("positive", "neutral", "negative")
+    counts = train.agg(F.struct(F.count(F.lit(1)).alias("all"), *[
+        F.count_if(F.col("label_name") == n).alias(n) for n in names])).scalar()
+    own = F.coalesce(*[F.when(F.col("label_name") == n, counts[n]) for n in names])
+    weighted = train.withColumn("weight", F.sqrt(counts["all"] / own))
     indexer = StringIndexer(inputCol="label_name", outputCol="label")
     pipeline = Pipeline(stages=[
         indexer,
@@ -65,7 +67,7 @@ def review_sentiment_classifier(reviews: DataFrame) -> DataFrame:
         HashingTF(inputCol="words", outputCol="tf1", numFeatures=TEXT_FEATURES),
         HashingTF(inputCol="bigrams", outputCol="tf2", numFeatures=TEXT_FEATURES),
         VectorAssembler(inputCols=["tf1", "tf2"], outputCol="features"),
-        NaiveBayes(modelType="multinomial", smoothing=1.0, weightCol="weight"),
+        NaiveBayes(modelType="multinomial", smoothing=0.01, weightCol="weight"),
     ])
     model = pipeline.fit(weighted)
     labels = model.stages[0].labelsArray[0]
