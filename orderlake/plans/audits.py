@@ -23,17 +23,21 @@ REFERENCES = [
 
 
 def orphans(child: DataFrame, child_col: str, parent: DataFrame, parent_col: str) -> DataFrame:
-    """Child rows whose non-NULL value is absent from the parent column."""
+    """Non-NULL child values that are absent from the parent column, with their row counts.
+
+    Rows are counted per value before the join, so a value with very many rows is one row there.
+    """
     keys = parent.select(F.col(parent_col).alias("_pk")).where(F.col("_pk").isNotNull())
-    return (child.select(child_col).where(F.col(child_col).isNotNull())
+    return (child.where(F.col(child_col).isNotNull()).groupBy(child_col)
+            .agg(F.count(F.lit(1)).alias("rows"))
             .join(keys, F.col(child_col) == F.col("_pk"), "left_anti"))
 
 
 def orphan_references(raw: dict[str, DataFrame]) -> DataFrame:
     """Rows and distinct values of each reference that points at no parent row."""
     parts = [orphans(raw[ct], cc, raw[pt], pc)
-             .agg(F.count(F.lit(1)).alias("orphan_rows"),
-                  F.count_distinct(cc).alias("orphan_values"))
+             .agg(F.coalesce(F.sum("rows"), F.lit(0)).alias("orphan_rows"),
+                  F.count(F.lit(1)).alias("orphan_values"))
              .select(F.lit(f"{ct}.{cc}").alias("child"), F.lit(f"{pt}.{pc}").alias("parent"),
                      "orphan_rows", "orphan_values")
              for ct, cc, pt, pc in REFERENCES]

@@ -39,10 +39,15 @@ def payment_rollup(payments: DataFrame) -> DataFrame:
 
 
 def review_rollup(reviews: DataFrame) -> DataFrame:
-    """Per order: best score, greatest sentiment label and mean hours to answer."""
+    """Per order: best score, greatest sentiment label and mean hours to answer.
+
+    The greatest label is found as a number, which keeps the aggregation hash-based.
+    """
+    labels = ("negative", "neutral", "positive")
+    rank = F.coalesce(*[F.when(F.col("sentiment") == x, i + 1) for i, x in enumerate(labels)])
     return reviews.groupBy("order_id").agg(
         F.max("review_score").alias("review_score"),
-        F.max("sentiment").alias("sentiment"),
+        F.element_at(F.array(*map(F.lit, labels)), F.max(rank)).alias("sentiment"),
         F.avg("review_response_time_hours").alias("review_response_time_hours"),
     )
 
