@@ -7,7 +7,6 @@ Both are read with the fixed schemas of ``orderlake.schemas``; nothing is inferr
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from orderlake.schemas import RAW_TABLE_NAMES, TABLES
 
