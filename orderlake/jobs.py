@@ -16,6 +16,7 @@ from orderlake.operators import quality as Q
 from orderlake.plans import analytics as A
 from orderlake.plans import audits as AU
 from orderlake.plans import behaviour as B
+from orderlake.plans import demand as D
 from orderlake.plans import gold as G
 from orderlake.plans import reports as R
 from orderlake.plans.layers import FirstRun, build_gold
@@ -228,6 +229,20 @@ def gold_rebuild(spark, root):
     return P.gold_rebuild(store, "day1")
 
 
+def quarantined_gold_build(spark, root):
+    """Gold from the rows that pass; the rows set aside, per table and reason."""
+    from orderlake.plans import pipeline as P
+    from orderlake.plans.quarantine import quarantined_gold_build as build
+    return build(fresh_store(spark, "quarantine"), P.parquet_sources(spark, root), "day1")
+
+
+def fact_order_items(spark, root):
+    """The stored line fact, replaced whole."""
+    silver = FirstRun(spark, root).silver
+    lines = G.fact_order_items(silver["silver_order_items"], silver["silver_orders"], silver["silver_customers"])
+    return fresh_store(spark, "lines").replace(lines, "gold", "fact_order_items")
+
+
 # -- analyses -----------------------------------------------------------------------------
 
 def monthly_revenue_growth(spark, root):
@@ -368,6 +383,11 @@ def customer_rfm_segments(spark, root):
     return A.customer_rfm_segments(raw["shop_orders"], raw["customers"], raw["order_items"])
 
 
+def category_demand_forecast(spark, root):
+    run = FirstRun(spark, root)
+    return D.category_demand_forecast(run.raw["order_items"], run.raw["shop_orders"], run.gold["dim_products"])
+
+
 # -- behaviour over time ------------------------------------------------------------------
 def repeat_purchase_interval(spark, root):
     run = FirstRun(spark, root)

@@ -7,11 +7,15 @@ joins orders to customers on ``customer_id`` and then to three rollups on ``orde
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.functions.expressions import money, money_double
+from orderlake.functions.expressions import (
+    OTHER_PAYMENT_LABEL, PAYMENT_LABELS, money, money_double)
 from orderlake.operators.relational import drop_null_keys, latest_per_key
+from orderlake.plans.silver import latest_orders
 
 
 def item_rollup(items: DataFrame) -> DataFrame:
@@ -28,10 +32,18 @@ def item_rollup(items: DataFrame) -> DataFrame:
     )
 
 
+def _greatest_label(col: str, labels: Iterable[str]) -> Column:
+    """The greatest of a few known labels by byte order, found as a number: unlike a string
+    maximum, that keeps the aggregation hash-based."""
+    labels = sorted(set(labels))
+    rank = F.coalesce(*[F.when(F.col(col) == x, i + 1) for i, x in enumerate(labels)])
+    return F.element_at(F.array(*map(F.lit, labels)), F.max(rank)).alias(col)
+
+
 def payment_rollup(payments: DataFrame) -> DataFrame:
     """Per order: greatest label (byte order), any installment, total paid, most installments."""
     return payments.groupBy("order_id").agg(
-        F.max("payment_type_clean").alias("payment_type_clean"),
+        _greatest_label("payment_type_clean", [*PAYMENT_LABELS.values(), OTHER_PAYMENT_LABEL]),
         F.max(F.col("is_installment").cast("int")).alias("is_installment"),
         F.sum(money("payment_value")).cast("double").alias("total_payment_value"),
         F.max("payment_installments").alias("payment_installments"),
@@ -39,15 +51,10 @@ def payment_rollup(payments: DataFrame) -> DataFrame:
 
 
 def review_rollup(reviews: DataFrame) -> DataFrame:
-    """Per order: best score, greatest sentiment label and mean hours to answer.
-
-    The greatest label is found as a number, which keeps the aggregation hash-based.
-    """
-    labels = ("negative", "neutral", "positive")
-    rank = F.coalesce(*[F.when(F.col("sentiment") == x, i + 1) for i, x in enumerate(labels)])
+    """Per order: best score, greatest sentiment label and mean hours to answer."""
     return reviews.groupBy("order_id").agg(
         F.max("review_score").alias("review_score"),
-        F.element_at(F.array(*map(F.lit, labels)), F.max(rank)).alias("sentiment"),
+        _greatest_label("sentiment", ("negative", "neutral", "positive")),
         F.avg("review_response_time_hours").alias("review_response_time_hours"),
     )
 
@@ -129,5 +136,20 @@ def dim_payments(payments: DataFrame) -> DataFrame:
             .select("payment_type_clean", "is_installment").distinct())
 
 
+def fact_order_items(items: DataFrame, orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """The line fact: every order line with its order's latest state and the person who bought it.
+
+    Lines keep their repeats and are never doubled; those without an order keep NULL there.
+    """
+    people = customers.groupBy("customer_id").agg(F.max("customer_unique_id").alias("customer_unique_id"))
+    latest = latest_orders(orders).join(people, "customer_id", "left").select(
+        "order_id", "customer_id", "customer_unique_id", "order_status", "order_purchase_timestamp",
+        "delivery_time_days", "is_late")
+    return items.join(latest, "order_id", "left").select(
+        "order_id", "order_item_id", "product_id", "seller_id", "customer_id", "customer_unique_id",
+        "order_status", "order_purchase_timestamp", "delivery_time_days", "is_late", "price",
+        "freight_value", "total_with_freight")
+
+
 GOLD_TABLES = ("obt_orders", "fact_orders", "dim_customers", "dim_products", "dim_sellers",
                "dim_payments")

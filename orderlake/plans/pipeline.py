@@ -1,7 +1,7 @@
 """Whole-pipeline jobs: staging, bronze, silver, gold and the checks, on a ``TableStore``.
 
-A run has an id (for a daily run, the day). Every table a run writes is published
-atomically with that id and a mark of what it was made from, so a run that stopped part way can
+A run has an id (for a daily run, the day). The tables of a layer are published together,
+with that id and a mark of what it was made from, so a run that stopped part way can
 be started again with the same id: staging is loaded anew, tables already made from the same
 rows are left alone and the rest are computed from the versions the stopped run left current,
 which are exactly the inputs an uninterrupted run would have used. Nothing is loaded twice, and
@@ -16,6 +16,8 @@ the checks run after gold is written; they do not gate it.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,6 +34,7 @@ from orderlake.sources.raw import csv_ingest, read_raw
 from orderlake.sources.store import TableStore
 
 LAYERS = ("staging", "bronze", "silver", "gold")
+WRITERS = 4             # tables of one layer that are written at the same time
 SILVER_TABLES = tuple(SILVER_BUILDERS)
 GOLD_TABLES = G.GOLD_TABLES
 
@@ -43,7 +46,7 @@ RUN_SCHEMA = T.StructType([T.StructField("layer", T.StringType()),
 
 
 class QualityGateError(RuntimeError):
-    """Raised after a run has written gold when an error-level check failed."""
+    """Raised when an error-level check failed on gold; carries the run's report."""
 
     def __init__(self, failed: list[str], report: DataFrame):
         super().__init__(f"error-level checks failed: {', '.join(failed)}")
@@ -67,6 +70,14 @@ def _counts(store: TableStore, layer: str, names) -> DataFrame:
 
 
 # -- layers -----------------------------------------------------------------------------
+def write_each(write: Callable[[str], None], names: Iterable[str]) -> None:
+    """Write tables that do not read each other side by side, so small ones fill the gaps that
+    large ones leave on the cluster. The first failure is raised once all have ended."""
+    with ThreadPoolExecutor(WRITERS) as pool:
+        for done in [pool.submit(write, name) for name in names]:
+            done.result()
+
+
 def _run_from(store: TableStore, run_id: str, *inputs: tuple[str, str]) -> str:
     """The run id with a mark of the runs that made the input tables."""
     made = ",".join(store.run_of(*i) for i in inputs)
@@ -87,8 +98,8 @@ def _apply(store: TableStore, layer: str, name: str, spec: TableSpec, taken: Dat
 def staging_load(store: TableStore, sources: dict[str, DataFrame], run_id: str,
                  only: tuple[str, ...] = RAW_TABLE_NAMES) -> DataFrame:
     """Replace each staging table with its export; rows loaded per table."""
-    for name in only:
-        store.replace(sources[name], "staging", name, run_id, fingerprint=True)
+    with store.together():
+        write_each(lambda name: store.replace(sources[name], "staging", name, run_id, fingerprint=True), only)
     return _counts(store, "staging", only)
 
 
@@ -98,13 +109,16 @@ def bronze_load(store: TableStore, run_id: str,
 
     On a first run (nothing stored) every staging table is stored unchanged.
     """
-    for name in only:
+    def load(name: str) -> None:
         run = _run_from(store, run_id, ("staging", name))
         if store.written_by("bronze", name, run):
-            continue
+            return
         taken = incremental_rows(TABLES[name], store.read("staging", name),
                                  store.read_or_none("bronze", name))
         _apply(store, "bronze", name, TABLES[name], taken, run)
+
+    with store.together():
+        write_each(load, only)
     return _counts(store, "bronze", only)
 
 
@@ -116,12 +130,11 @@ def silver_build(store: TableStore, run_id: str,
     rows before they are cleaned. Stored products keep the category they were given; new
     ones use the current lookup. ``only`` limits the run to some of the tables.
     """
-    for silver_name, (source, fn) in SILVER_BUILDERS.items():
-        if only is not None and silver_name not in only:
-            continue
+    def build(silver_name: str) -> None:
+        source, fn = SILVER_BUILDERS[silver_name]
         run = _run_from(store, run_id, ("bronze", source))
         if store.written_by("silver", silver_name, run):
-            continue
+            return
         taken = incremental_rows(TABLES[source], store.read("bronze", source),
                                  store.read_or_none("silver", silver_name))
         if silver_name == "silver_products":
@@ -129,20 +142,22 @@ def silver_build(store: TableStore, run_id: str,
         else:
             cleaned = fn(taken)
         _apply(store, "silver", silver_name, TABLES[source], cleaned, run)
+
+    with store.together():
+        write_each(build, SILVER_TABLES if only is None else only)
     return _counts(store, "silver", SILVER_TABLES)
 
 
 def gold_rebuild(store: TableStore, run_id: str) -> DataFrame:
-    """Replace every gold table from silver; the wide table first, then what reads it."""
+    """Replace all gold tables from silver at once; what reads the wide table is made from its
+    stored rows."""
     silver = {name: store.read("silver", name) for name in SILVER_TABLES}
     run_id = _run_from(store, run_id, *(("silver", name) for name in SILVER_TABLES))
-    if not store.written_by("gold", "obt_orders", run_id):
-        obt_plan = build_gold(silver)["obt_orders"]
-        store.replace(obt_plan, "gold", "obt_orders", run_id)
-    tables = build_gold(silver, obt=store.read("gold", "obt_orders"))
-    for name in GOLD_TABLES[1:]:
-        if not store.written_by("gold", name, run_id):
-            store.replace(tables[name], "gold", name, run_id)
+    if not all(store.written_by("gold", name, run_id) for name in GOLD_TABLES):
+        with store.together():
+            obt = store.replace(build_gold(silver)["obt_orders"], "gold", "obt_orders", run_id)
+            tables = build_gold(silver, obt=obt)
+            write_each(lambda name: store.replace(tables[name], "gold", name, run_id), GOLD_TABLES[1:])
     return _counts(store, "gold", GOLD_TABLES)
 
 

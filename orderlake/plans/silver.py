@@ -10,7 +10,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions import expressions as X
-from orderlake.operators.relational import normalized_lookup_join
+from orderlake.operators.relational import latest_per_key, normalized_lookup_join
+
+# What makes one exported row of an order more advanced than another, compared in turn.
+ORDER_PRECEDENCE = ["order_delivered_customer_date", "order_delivered_carrier_date",
+                    "order_approved_at", "order_purchase_timestamp",
+                    "order_estimated_delivery_date", "order_status", "customer_id"]
+
+
+def latest_orders(orders: DataFrame) -> DataFrame:
+    """The most advanced row of each order with an id, raw or cleaned, NULL lowest."""
+    values = [c for c in orders.columns if c != "order_id"]
+    return latest_per_key(orders.where(F.col("order_id").isNotNull()), ["order_id"],
+                          [F.col(c) for c in ORDER_PRECEDENCE], values).select(*orders.columns)
 
 
 def silver_orders(orders: DataFrame) -> DataFrame:

@@ -3,13 +3,14 @@
 Layout under ``root``::
 
     {layer}/{table}/v{seq:06d}-{token}/part-*.parquet   one folder per write
-    _commits/part-*.json                                 the commit log
+    _commits/{token}/part-*.json                         the commit log, one file per publication
 
 A version of a table is a list of such folders, its parts. It becomes visible only when its
 commit record lands in ``_commits`` after the data write has finished, so a reader sees either
 the old or the new contents of a table, never a half-written one. Appending rows adds a part
 and leaves the others in place; an upsert rewrites only the parts that hold a replaced key. Once
-a table has many parts, the next write joins them.
+a table has many parts, the next write joins them. Tables written ``together`` are published by
+one record file, so a reader sees all of them change at once.
 
 Each record carries the id of the run that wrote it, which lets a stopped run resume without
 writing a table twice. Writing never touches the folders being read, so a table can be rebuilt
@@ -19,8 +20,10 @@ the store.
 
 from __future__ import annotations
 
+import threading
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from datetime import datetime, timezone
 
 from pyspark.errors import AnalysisException
@@ -53,6 +56,8 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self._log_cache: list | None = [] if new else None
+        self._adding = threading.Lock()     # different tables may be written at the same time
+        self._waiting: list | None = None
 
     # -- commit log -------------------------------------------------------------------
     def _log_path(self) -> str:
@@ -62,7 +67,8 @@ class TableStore:
         """All commit records (small metadata, one row per written version)."""
         if self._log_cache is None:
             try:
-                rows = self.spark.read.schema(COMMIT_SCHEMA).json(self._log_path()).collect()
+                rows = (self.spark.read.schema(COMMIT_SCHEMA).option("recursiveFileLookup", True)
+                        .json(self._log_path()).collect())
             except AnalysisException as e:
                 if e.getCondition() != "PATH_NOT_FOUND":
                     raise
@@ -114,6 +120,31 @@ class TableStore:
         return 0 if latest is None else latest.rows
 
     # -- writing ----------------------------------------------------------------------
+    @contextmanager
+    def together(self) -> Iterator[None]:
+        """Publish the tables written in this block, each once, when it ends; if it fails, none.
+
+        Until then only what a write returns shows the new contents.
+        """
+        self.commits()      # read once, before several threads need it
+        self._waiting = []
+        try:
+            yield
+            self._publish(self._waiting)
+        finally:
+            self._waiting = None
+
+    def _publish(self, entries: list[tuple]) -> None:
+        if not entries:
+            return
+        # a folder of its own, so that writers of other tables do not get in each other's way
+        records = self.spark.createDataFrame(entries, COMMIT_SCHEMA).coalesce(1)
+        records.write.json(f"{self._log_path()}/{uuid.uuid4().hex}")
+        with self._adding:
+            if self._log_cache is not None:
+                self._log_cache = self._log_cache + [
+                    Row(**dict(zip(COMMIT_SCHEMA.names, e))) for e in entries]
+
     def replace(self, df: DataFrame, layer: str, name: str, run_id: str = "manual",
                 fingerprint: bool = False) -> DataFrame:
         """Write ``df`` as the new version of a table and return the stored contents.
@@ -157,8 +188,8 @@ class TableStore:
                part_rows: list[int], fingerprint: bool = False) -> DataFrame:
         """Write ``df`` as one part and publish it together with ``parts``.
 
-        The data lands in a fresh folder; the version is published by appending one commit
-        record afterwards. A failure before that leaves the previous version current.
+        The data lands in a fresh folder; the version is published by adding a commit record
+        afterwards. A failure before that leaves the previous version current.
         """
         latest = self._latest(layer, name)
         seq = 1 if latest is None else latest.seq + 1
@@ -175,8 +206,8 @@ class TableStore:
         parts, part_rows = [*parts, version], [*part_rows, rows]
         entry = (layer, name, seq, version, run_id, sum(part_rows), datetime.now(timezone.utc),
                  parts, part_rows)
-        record = self.spark.createDataFrame([entry], COMMIT_SCHEMA)
-        record.coalesce(1).write.mode("append").json(self._log_path())
-        if self._log_cache is not None:
-            self._log_cache = self._log_cache + [Row(**dict(zip(COMMIT_SCHEMA.names, entry)))]
+        if self._waiting is None:
+            self._publish([entry])
+        else:
+            self._waiting.append(entry)
         return self._parts(layer, name, parts)

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderlake.functions.expressions import money, money_double, payment_label, sentiment
-from orderlake.operators.relational import latest_per_key
+from orderlake.plans.silver import latest_orders
 from orderlake.schemas import TABLES
 from orderlake.sources.store import TableStore
 
@@ -50,16 +50,15 @@ def _start(writer, trigger_once: bool) -> StreamingQuery:
 
 
 def publish_each_batch(store: TableStore, name: str, checkpoint: str,
-                       merge: Callable[[DataFrame, DataFrame | None], DataFrame]):
-    """A ``foreachBatch`` function that publishes ``merge(batch, current)`` as table
+                       write: Callable[[DataFrame, str], object]):
+    """A ``foreachBatch`` function that calls ``write(batch, run_id)``, which publishes table
     ``name``; a batch that this stream has already published is skipped."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         about = store.spark.read.text(f"{checkpoint}/metadata").first()[0]
         run_id = f"stream-{json.loads(about)['id']}-{batch_id}"
         if store.ever_written_by(STREAM_LAYER, name, run_id):
             return
-        current = store.read_or_none(STREAM_LAYER, name)
-        store.replace(merge(batch, current), STREAM_LAYER, name, run_id)
+        write(batch, run_id)
     return handle
 
 
@@ -78,36 +77,26 @@ def items_dedup_append(spark: SparkSession, source: str, target: str, checkpoint
 
 
 # -- latest state per order ------------------------------------------------------------------
-ORDER_PRECEDENCE = ["order_delivered_customer_date", "order_delivered_carrier_date",
-                    "order_approved_at", "order_purchase_timestamp",
-                    "order_estimated_delivery_date", "order_status", "customer_id"]
-
-
-def _latest_orders(df: DataFrame) -> DataFrame:
-    cols = TABLES["shop_orders"].schema.names
-    values = [c for c in cols if c != "order_id"]
-    return latest_per_key(df.where(F.col("order_id").isNotNull()), ["order_id"],
-                          [F.col(c) for c in ORDER_PRECEDENCE], values).select(*cols)
-
-
 def orders_latest_state(spark: SparkSession, source: str, store: TableStore, checkpoint: str,
                         trigger_once: bool = True) -> StreamingQuery:
     """Keep ``stream.orders_latest_state``: each order's most advanced exported row.
 
     The comparison is a total order on the row's values, so the result does not depend on
-    arrival order. Each micro-batch reduces its own rows per order and upserts them.
+    arrival order. Each micro-batch reduces its own rows per order and upserts them; stored
+    parts without any of its orders are not written again.
     """
-    def merge(batch: DataFrame, current: DataFrame | None) -> DataFrame:
-        fresh = _latest_orders(batch)
-        if current is None:
-            return fresh
-        keys = fresh.select("order_id")
-        untouched = current.join(keys, "order_id", "left_anti")
-        touched = current.join(keys, "order_id", "left_semi").unionByName(fresh)
-        return untouched.unionByName(_latest_orders(touched))
+    name = "orders_latest_state"
+
+    def upsert(batch: DataFrame, run_id: str) -> None:
+        fresh = latest_orders(batch)
+        current = store.read_or_none(STREAM_LAYER, name)
+        if current is not None:
+            held = current.join(fresh.select("order_id"), "order_id", "left_semi")
+            fresh = latest_orders(held.unionByName(fresh))
+        store.upsert(fresh, STREAM_LAYER, name, ["order_id"], run_id)
 
     writer = (stream_source(spark, source, "shop_orders").writeStream
-              .foreachBatch(publish_each_batch(store, "orders_latest_state", checkpoint, merge))
+              .foreachBatch(publish_each_batch(store, name, checkpoint, upsert))
               .option("checkpointLocation", checkpoint))
     return _start(writer, trigger_once)
 
@@ -116,8 +105,9 @@ def orders_latest_state(spark: SparkSession, source: str, store: TableStore, che
 def _complete_aggregate(spark: SparkSession, aggregated: DataFrame, store: TableStore,
                         name: str, checkpoint: str, trigger_once: bool) -> StreamingQuery:
     """Publish the whole (small) aggregate after every micro-batch."""
+    publish = lambda batch, run_id: store.replace(batch, STREAM_LAYER, name, run_id)
     writer = (aggregated.writeStream.outputMode("complete")
-              .foreachBatch(publish_each_batch(store, name, checkpoint, lambda batch, _: batch))
+              .foreachBatch(publish_each_batch(store, name, checkpoint, publish))
               .option("checkpointLocation", checkpoint))
     return _start(writer, trigger_once)
 
