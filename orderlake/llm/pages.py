@@ -9,6 +9,7 @@ advert outweighs a short article is still read at the right place.
 from __future__ import annotations
 
 import re
+from functools import lru_cache
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -39,6 +40,17 @@ MARKS = set("ad ads advert adverts advertisement advertising adslot banner spons
 CONTAINERS = set("article body center div main section td".split())
 
 
+#: A name such as has-sidebar tells what an element has beside or in it, not what it is.
+BESIDE = re.compile(r"(?<![\w-])(?:has|with|no|without)[-_][\w-]+", re.IGNORECASE)
+
+
+@lru_cache(4096)
+def mark_words(names: str) -> frozenset[str]:
+    """The words of ``MARKS`` in class names and the like, whether joined by dashes or adBanner."""
+    names = re.sub("([a-z])([A-Z])", r"\1 \2", BESIDE.sub(" ", names))
+    return frozenset(MARKS.intersection(re.findall("[a-z]+", names.lower())))
+
+
 class Node:
     """An open or closed element: its generalised path and the text score it has gathered."""
 
@@ -70,12 +82,11 @@ class PageReader(HTMLParser):
         if tag in VOID:
             return
         given = {k: v or "" for k, v in attrs}
-        names = " ".join(given.get(k, "") for k in ("class", "id", "role")).lower()
-        words = re.findall("[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", names))
+        words = mark_words(" ".join([given.get("class", ""), given.get("id", ""), given.get("role", "")]))
         hidden = "hidden" in given or "display:none" in given.get("style", "").replace(" ", "").lower()
         within = {"article", "main"} & set(self.node.path.replace(".", "/").split("/"))
         outside = (self.node.outside or tag in OUTSIDE or hidden or (tag == "header" and not within)
-                   or (tag not in ("html", "body", "article", "main") and not MARKS.isdisjoint(words)))
+                   or (tag not in ("html", "body", "article", "main") and bool(words)))
         kinds = ".".join(re.sub(r"\d+", "", c) for c in given.get("class", "").lower().split())
         path = f"{self.node.path}/{tag}" + (f".{kinds}" if kinds else "")
         self.node = Node(tag, path, outside, self.node)
