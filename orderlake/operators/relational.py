@@ -1,8 +1,9 @@
 """Relational building blocks shared by the layers and reports.
 
-Joins carry no broadcast hints: Spark broadcasts a side only when its measured size is under
-``spark.sql.autoBroadcastJoinThreshold`` (and AQE re-checks at run time), and otherwise
-shuffles both sides, so nothing unbounded is ever sent to every executor.
+Joins carry no broadcast hints, but for lists of hot keys, whose length is bounded: Spark
+broadcasts a side only when its measured size is under ``spark.sql.autoBroadcastJoinThreshold``
+(and AQE re-checks at run time), and otherwise shuffles both sides, so nothing unbounded is ever
+sent to every executor.
 """
 
 from __future__ import annotations
@@ -70,3 +71,24 @@ def share_of_total(counts: DataFrame, value: str, places: int = 2) -> DataFrame:
     """
     total = counts.agg(F.sum(value)).scalar()
     return counts.withColumn("share_pct", ratio_round(F.col(value) * 100, total, places))
+
+
+def hot_keys(df: DataFrame, key: str) -> DataFrame:
+    """The values of ``key`` that hold a thousandth of all rows or more: a thousand at most."""
+    rows = df.agg(F.count(F.lit(1))).scalar()
+    return (df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+            .where(F.col("_n") * 1000 >= rows).select(key))
+
+
+def spread_join(df: DataFrame, lookup: DataFrame, key: str, hot: DataFrame, parts: int = 32) -> DataFrame:
+    """Join on ``key`` with the rows of each hot key dealt to ``parts`` parts.
+
+    Each part meets its own copy of the key's lookup rows, so a bestseller fills no single task.
+    Other keys are joined as usual. ``hot`` comes from ``hot_keys``.
+    """
+    marked = F.broadcast(hot.withColumn("_hot", F.lit(True)))
+    deal = F.pmod(F.xxhash64(*df.columns), F.lit(parts)).cast("int")
+    copies = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(parts - 1))).otherwise(F.array(F.lit(0)))
+    left = df.join(marked, key, "left").withColumn("_part", F.when(F.col("_hot"), deal).otherwise(0))
+    right = lookup.join(marked, key, "left").withColumn("_part", F.explode(copies))
+    return left.drop("_hot").join(right.drop("_hot"), [key, "_part"]).drop("_part")

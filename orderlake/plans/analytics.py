@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.expressions import (
     clean_key, elapsed_hours, mean_round, money, money_double, month_start, pct_round)
-from orderlake.operators.relational import delivered_only
+from orderlake.operators.relational import delivered_only, hot_keys, spread_join
 from orderlake.plans.reports import revenue_by_month
 
 
@@ -99,7 +99,8 @@ def category_review_scores(items: DataFrame, products: DataFrame,
     """Per category: orders with a line of it, reviewed orders and their mean best score."""
     product_orders = items.where(F.col("product_id").isNotNull()) \
         .select("product_id", "order_id").distinct()
-    cat_orders = (product_orders.join(_product_categories(products), "product_id")
+    cat_orders = (spread_join(product_orders, _product_categories(products), "product_id",
+                              hot_keys(items, "product_id"))
                   .select("product_category_name", "order_id").distinct())
     scores = reviews.where(F.col("review_score").isNotNull()).select("order_id", "review_score")
     return (cat_orders.join(scores, "order_id", "left").groupBy("product_category_name")
@@ -167,7 +168,8 @@ def seller_customer_state_flows(items: DataFrame, sellers: DataFrame, orders: Da
     ords = (delivered_only(orders).distinct()
             .select("order_id", "customer_id", "delivery_time_days"))
     cust = customers.distinct().select("customer_id", "customer_state")
-    flows = (line_counts.join(sel, "seller_id").join(ords, "order_id").join(cust, "customer_id"))
+    flows = (spread_join(line_counts, sel, "seller_id", hot_keys(items, "seller_id"))
+             .join(ords, "order_id").join(cust, "customer_id"))
     keys = ["seller_state", "customer_state"]
     counts = flows.groupBy(*keys).agg(F.sum("_lines").alias("lines"),
                                       F.count_distinct("order_id").alias("orders"))

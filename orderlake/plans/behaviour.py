@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.functions.expressions import mean_round, month_start, pct_round
-from orderlake.operators.relational import delivered_only
+from orderlake.operators.relational import delivered_only, hot_keys, spread_join
 
 
 def repeat_purchase_interval(orders: DataFrame, customers: DataFrame, people: DataFrame) -> DataFrame:
@@ -46,11 +46,12 @@ def seller_late_share_by_month(items: DataFrame, orders: DataFrame) -> DataFrame
 def categories_bought_together(items: DataFrame, products: DataFrame) -> DataFrame:
     """Pairs of categories that share orders, and how much more often than chance (lift).
 
-    The pairs of an order are bounded by the few categories it holds; products are reduced to
-    distinct order lines first, so a bestseller is no hot key of the pair join.
+    The pairs of an order are bounded by the few categories it holds, and the orders of a
+    bestseller are spread over many tasks when they meet its category.
     """
     category = products.groupBy("product_id").agg(F.min("product_category_name").alias("category"))
-    baskets = (items.select("order_id", "product_id").distinct().join(category, "product_id")
+    baskets = (spread_join(items.select("order_id", "product_id").distinct(), category, "product_id",
+                           hot_keys(items, "product_id"))
                .where("order_id IS NOT NULL AND category IS NOT NULL").select("order_id", "category").distinct())
     sizes = baskets.groupBy("category").agg(F.count(F.lit(1)).alias("n"))
     total = baskets.agg(F.count_distinct("order_id")).scalar()

@@ -91,7 +91,7 @@ def late_delivery_features(orders: DataFrame, customers: DataFrame, items: DataF
         F.max(is_late("order_estimated_delivery_date", "order_delivered_customer_date")
               .cast("double")).alias("label"),
         F.min(purchase).alias("purchase"), F.min(estimate).alias("estimate"),
-        F.first("customer_id", ignorenulls=True).alias("customer_id"))
+        F.max("customer_id").alias("customer_id"))
     state = (customers.select("customer_id", F.upper(F.trim("customer_state"))
                               .alias("customer_state"))
              .groupBy("customer_id").agg(F.max("customer_state").alias("customer_state")))
