@@ -1,9 +1,9 @@
 """Benchmark items inside training documents, verbatim or edited.
 
-Short word n-grams of the items are looked up in every document. Those that are rare in the
-corpus, judged per item, seed an alignment: the passage around the seed and the item are
-compared word by word with the Smith-Waterman method, which puts up with words that were changed,
-left out or added. Letter case and ASCII punctuation do not count.
+Short word n-grams of the items are looked up in every document. Wherever one stands, the passage
+around it and the item are compared word by word with the Smith-Waterman method, which puts up
+with words that were changed, left out or added. Only passages that hold too few of the item's
+words for the asked score are passed over. Letter case and punctuation do not count.
 """
 
 from __future__ import annotations
@@ -11,46 +11,42 @@ from __future__ import annotations
 import string
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.llm.hashing import SPACES, WordHasher, windows
-from orderlake.llm.storage import for_python, stored
+from orderlake.llm.storage import for_python
 
 SEPARATORS = SPACES + string.punctuation.encode()
 MOST_WORDS = 2_000_000      # benchmark words that a task holds at once; more take further passes
 MATCH, MISMATCH, GAP = 2, -1, -1
 
-_HITS = ("doc_id long, item_id long, n_grams int, grams array<long>, item array<long>, "
-         "passage array<long>")
-
 
 class Items:
     """Benchmark items as word hashes, with a sorted index of their n-grams."""
 
-    def __init__(self, ids: list[int], texts: list[str], size: int):
-        self.size, self.ids, self.words, grams, places = size, [], [], [], []
-        for _, words, bounds, _ in WordHasher(SEPARATORS).chunks(
-                pc.utf8_lower(pa.array(texts, pa.string()))):
-            for a, b in zip(bounds[:-1], bounds[1:]):
-                item = len(self.words)
-                self.ids.append(ids[item])
-                self.words.append(words[a:b].view(np.int64))
-                own = windows(words[a:b], size)
-                grams.append(own)
-                places += [(item, k) for k in range(len(own))]
-        grams = np.concatenate(grams) if grams else np.empty(0, np.uint64)
+    def __init__(self, ids: list[int], texts: list[str], size: int, least: float):
+        self.ids, self.words = ids, []
+        for _, words, bounds, _ in WordHasher(SEPARATORS).chunks(pc.utf8_lower(pa.array(texts, pa.string()))):
+            self.words += [words[a:b] for a, b in zip(bounds[:-1], bounds[1:])]
+        lengths = np.array([len(w) for w in self.words], np.int64)
+        # each gap costs a point, so an alignment that scores ``least`` has no more than these
+        self.gaps = np.floor(2 * (1 - least) * lengths + 1e-9).astype(np.int64)
+        self.needed = least * lengths - 1e-9
+        self.size = size
+        own = [windows(w, size) for w in self.words]
+        grams = np.concatenate([*own, np.empty(0, np.uint64)])
         order = np.argsort(grams, kind="stable")
         self.grams = grams[order]
-        self.places = np.array(places, np.int64).reshape(-1, 2)[order]
+        self.places = np.array([(i, k) for i, g in enumerate(own) for k in range(len(g))],
+                               np.int64).reshape(-1, 2)[order]
         self.maybe = np.zeros(1 << 20, bool)
         self.maybe[self.grams >> np.uint64(44)] = True
 
     def find(self, words: np.ndarray, bounds: np.ndarray):
-        """Yield (row, item, matched grams, passage) for every place where an item may stand."""
+        """Yield (row, item, passage) for every place where an item may stand."""
         grams = windows(words, self.size)
         at = np.flatnonzero(self.maybe[grams >> np.uint64(44)])
         low = np.searchsorted(self.grams, grams[at])
@@ -64,36 +60,37 @@ class Items:
         item, offset = self.places[place].T
         start = at - offset
         order = np.lexsort((start, item, row))
-        row, item, start, at = row[order], item[order], start[order], at[order]
-        slack = np.array([len(w) for w in self.words])[item] // 2 + self.size
+        row, item, start = row[order], item[order], start[order]
         new = np.ones(len(row), bool)
-        new[1:] = (row[1:] != row[:-1]) | (item[1:] != item[:-1]) | (np.diff(start) > slack[1:])
-        for hits in np.split(np.arange(len(row)), np.flatnonzero(new)[1:]):
-            r, i, room = row[hits[0]], item[hits[0]], slack[hits[0]]
-            first = max(bounds[r], start[hits[0]] - room)
-            last = min(bounds[r + 1], start[hits[-1]] + len(self.words[i]) + room)
-            yield r, i, np.unique(grams[at[hits]]).view(np.int64), words[first:last].view(np.int64)
-
-
-def _hits(docs: DataFrame, items: Items) -> DataFrame:
+        new[1:] = (row[1:] != row[:-1]) | (item[1:] != item[:-1]) | (np.diff(start) > self.gaps[item[1:]])
+        begins = np.flatnonzero(new)
+        ends = np.append(begins[1:], len(row)) - 1
+        for a, b in zip(begins.tolist(), ends.tolist()):
+            r, i = row[a], item[a]
+            first = max(bounds[r], start[a] - self.gaps[i])
+            last = min(bounds[r + 1], start[b] + len(self.words[i]) + self.gaps[i])
+            passage = words[first:last]
+            if np.isin(self.words[i], passage).sum() >= self.needed[i]:
+                yield r, i, passage
+
+
+def _hits(docs: DataFrame, items: Items, least: float) -> DataFrame:
     def search(batches):
         hasher = WordHasher(SEPARATORS)
         for batch in batches:
-            doc_ids = batch.column(0)
-            for first, words, bounds, _ in hasher.chunks(pc.utf8_lower(batch.column(1))):
-                found = list(items.find(words, bounds)) if len(words) else []
-                if found:
-                    rows, which, grams, passages = zip(*found)
-                    longs = lambda x: pa.array(x, pa.list_(pa.int64()))
-                    yield pa.RecordBatch.from_arrays(
-                        [doc_ids.take(pa.array([first + r for r in rows])),
-                         pa.array([items.ids[i] for i in which], pa.int64()),
-                         pa.array([len(set(windows(items.words[i].view(np.uint64), items.size).tolist()))
-                                   for i in which], pa.int32()),
-                         longs(grams), longs([items.words[i] for i in which]), longs(passages)],
-                        ["doc_id", "item_id", "n_grams", "grams", "item", "passage"])
-
-    return for_python(docs).select(F.col("doc_id").cast("long"), "text").mapInArrow(search, _HITS)
+            found = [(first + r, i, passage)
+                     for first, words, bounds, _ in hasher.chunks(pc.utf8_lower(batch.column(1)))
+                     for r, i, passage in items.find(words, bounds)]
+            if found:
+                rows, which, passages = zip(*found)
+                scores = _aligned([items.words[i] for i in which], passages)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).take(pa.array(rows, pa.int64())),
+                     pa.array([items.ids[i] for i in which], pa.int64()), pa.array(scores)],
+                    ["doc_id", "item_id", "score"]).filter(pa.array(scores >= least))
+
+    return for_python(docs).select(F.col("doc_id").cast("long"), "text").mapInArrow(
+        search, "doc_id long, item_id long, score double")
 
 
 def alignment_scores(items: list[np.ndarray], passages: list[np.ndarray]) -> np.ndarray:
@@ -120,24 +117,25 @@ def alignment_scores(items: list[np.ndarray], passages: list[np.ndarray]) -> np.
     return best / (MATCH * np.array([max(len(a), 1) for a in items]))
 
 
-def _aligned(item: pd.Series, passage: pd.Series) -> pd.Series:
-    out = np.zeros(len(item))
-    sizes = np.array([len(a) + len(b) for a, b in zip(item, passage)])
+def _aligned(items: list[np.ndarray], passages: list[np.ndarray]) -> np.ndarray:
+    out = np.zeros(len(items))
+    sizes = np.array([len(a) + len(b) for a, b in zip(items, passages)])
     order = np.argsort(sizes)
     while len(order):   # pairs of similar length together, about two million cells at once
         step = max(1, min(len(order), 2_000_000 // max(int(sizes[order[-1]]), 1)))
         part, order = order[-step:], order[:-step]
-        out[part] = alignment_scores([item[i] for i in part], [passage[i] for i in part])
-    return pd.Series(out)
+        out[part] = alignment_scores([items[i].view(np.int64) for i in part],
+                                     [passages[i].view(np.int64) for i in part])
+    return out
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame, size: int = 3, least: float = 0.6) -> DataFrame:
     """(doc_id, item_id, score) for every benchmark item that a document holds.
 
     ``docs`` has doc_id and text, ``benchmark`` item_id and text. ``score`` is the alignment score
-    as a share of that of a verbatim copy; pairs below ``least`` are left out. An item's seeds are
-    the rarer half of its n-grams by their occurrences in the whole corpus, ties included. Items
-    with fewer than ``size`` words, null texts and null item ids find nothing.
+    as a share of that of a verbatim copy; pairs below ``least`` are left out. A copy is found if
+    it kept ``size`` words in a row anywhere. Items with fewer than ``size`` words, null texts and
+    null item ids find nothing.
     """
     benchmark = benchmark.where("text IS NOT NULL AND item_id IS NOT NULL").select(
         "item_id", "text", F.ceil(F.length("text") / 2).alias("words"))
@@ -146,23 +144,10 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, size: int = 3, least: fl
     found = None
     for k in range(passes):
         rows = benchmark.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == k).collect()
-        items = Items([r.item_id for r in rows], [r.text for r in rows], size)
-        part = _hits(docs, items)
+        items = Items([r.item_id for r in rows], [r.text for r in rows], size, least)
+        part = _hits(docs, items, least)
         found = part if found is None else found.union(part)
-    found = stored(found)
-
-    seen = (found.select("item_id", "n_grams", F.explode("grams").alias("gram"))
-            .groupBy("item_id", "gram").agg(F.count(F.lit(1)).alias("n"),
-                                            F.max("n_grams").alias("n_grams")))
-    of_item = Window.partitionBy("item_id")
-    unseen = F.col("n_grams") - F.count(F.lit(1)).over(of_item)
-    seeds = (seen.withColumn("rarity", unseen + F.rank().over(of_item.orderBy("n")))
-             .where(F.col("rarity") <= F.ceil(F.col("n_grams") / 2))
-             .groupBy("item_id").agg(F.collect_list("gram").alias("seeds")))
-    aligned = F.pandas_udf(_aligned, "double")
-    return (found.join(seeds, "item_id").where(F.arrays_overlap("grams", "seeds"))
-            .withColumn("score", aligned("item", "passage")).where(F.col("score") >= least)
-            .groupBy("doc_id", "item_id").agg(F.max("score").alias("score")))
+    return found.groupBy("doc_id", "item_id").agg(F.max("score").alias("score"))
 
 
 def contaminated_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
