@@ -3,12 +3,15 @@
 Short word n-grams of the items are looked up in every document. Wherever one stands, the passage
 around it and the item are compared word by word with the Smith-Waterman method, which puts up
 with words that were changed, left out or added. Only passages that hold too few of the item's
-words for the asked score are passed over. Letter case and punctuation do not count.
+words for the asked score are passed over. Letter case and punctuation do not count. In scripts
+written without spaces, each character is a word.
 """
 
 from __future__ import annotations
 
 import string
+import unicodedata
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -23,55 +26,84 @@ SEPARATORS = SPACES + string.punctuation.encode()
 MOST_WORDS = 2_000_000      # benchmark words that a task holds at once; more take further passes
 MATCH, MISMATCH, GAP = 2, -1, -1
 
+#: Scripts written without spaces between words.
+UNSPACED = ("Han Hiragana Katakana Bopomofo Yi Thai Lao Khmer Myanmar Tai_Le New_Tai_Lue Tai_Tham Tai_Viet "
+            "Javanese Balinese").split()
+#: White space and punctuation beyond ASCII, and the zero-width space.
+WIDE_SEPARATORS = "\u200b" + "".join(c for c in map(chr, range(128, 0x10000))
+                                     if unicodedata.category(c)[0] in "PZ")
+_APART = "([" + "".join(rf"\p{{{s}}}" for s in UNSPACED) + "])|[" + WIDE_SEPARATORS + "]"
 
-class Items:
-    """Benchmark items as word hashes, with a sorted index of their n-grams."""
 
-    def __init__(self, ids: list[int], texts: list[str], size: int, least: float):
-        self.ids, self.words = ids, []
-        for _, words, bounds, _ in WordHasher(SEPARATORS).chunks(pc.utf8_lower(pa.array(texts, pa.string()))):
-            self.words += [words[a:b] for a, b in zip(bounds[:-1], bounds[1:])]
-        lengths = np.array([len(w) for w in self.words], np.int64)
-        # each gap costs a point, so an alignment that scores ``least`` has no more than these
-        self.gaps = np.floor(2 * (1 - least) * lengths + 1e-9).astype(np.int64)
-        self.needed = least * lengths - 1e-9
+def word_hashes(texts: pa.Array, hasher: WordHasher) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Yield (first row, word hashes, word bounds) for runs of rows, as the hasher does."""
+    apart = pc.replace_substring_regex(pc.utf8_lower(texts), _APART, r" \1 ")
+    for first, words, bounds, _ in hasher.chunks(apart):
+        yield first, words, bounds
+
+
+class Grams:
+    """The n-grams of one length in numbered items, sorted, with the places where they stand."""
+
+    def __init__(self, items: dict[int, np.ndarray], size: int):
         self.size = size
-        own = [windows(w, size) for w in self.words]
-        grams = np.concatenate([*own, np.empty(0, np.uint64)])
+        own = {i: windows(words, size) for i, words in items.items()}
+        grams = np.concatenate([*own.values(), np.empty(0, np.uint64)])
         order = np.argsort(grams, kind="stable")
         self.grams = grams[order]
-        self.places = np.array([(i, k) for i, g in enumerate(own) for k in range(len(g))],
+        self.places = np.array([(i, k) for i, g in own.items() for k in range(len(g))],
                                np.int64).reshape(-1, 2)[order]
         self.maybe = np.zeros(1 << 20, bool)
         self.maybe[self.grams >> np.uint64(44)] = True
 
-    def find(self, words: np.ndarray, bounds: np.ndarray):
-        """Yield (row, item, passage) for every place where an item may stand."""
+    def find(self, words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """Columns row, item and the word at which the item would start, for each n-gram found."""
         grams = windows(words, self.size)
         at = np.flatnonzero(self.maybe[grams >> np.uint64(44)])
         low = np.searchsorted(self.grams, grams[at])
         many = np.searchsorted(self.grams, grams[at], "right") - low
         row = np.searchsorted(bounds, at, "right") - 1
         many[at + self.size > bounds[row + 1]] = 0   # an n-gram does not cross documents
-        if not many.any():
-            return
         place = np.repeat(low, many) + np.arange(many.sum()) - np.repeat(np.cumsum(many) - many, many)
-        at, row = np.repeat(at, many), np.repeat(row, many)
         item, offset = self.places[place].T
-        start = at - offset
-        order = np.lexsort((start, item, row))
-        row, item, start = row[order], item[order], start[order]
-        new = np.ones(len(row), bool)
-        new[1:] = (row[1:] != row[:-1]) | (item[1:] != item[:-1]) | (np.diff(start) > self.gaps[item[1:]])
-        begins = np.flatnonzero(new)
-        ends = np.append(begins[1:], len(row)) - 1
-        for a, b in zip(begins.tolist(), ends.tolist()):
-            r, i = row[a], item[a]
-            first = max(bounds[r], start[a] - self.gaps[i])
-            last = min(bounds[r + 1], start[b] + len(self.words[i]) + self.gaps[i])
-            passage = words[first:last]
-            if np.isin(self.words[i], passage).sum() >= self.needed[i]:
-                yield r, i, passage
+        return np.array([np.repeat(row, many), item, np.repeat(at, many) - offset])
+
+
+class Items:
+    """Benchmark items as word hashes, with indexes of their n-grams.
+
+    An item with fewer words than ``size`` has one n-gram, the whole of it.
+    """
+
+    def __init__(self, ids: list[int], texts: list[str], size: int, least: float):
+        self.ids, self.words = ids, []
+        for _, words, bounds in word_hashes(pa.array(texts, pa.string()), WordHasher(SEPARATORS)):
+            self.words += [words[a:b] for a, b in zip(bounds[:-1], bounds[1:])]
+        lengths = np.array([len(w) for w in self.words], np.int64)
+        # each gap costs a point, so an alignment that scores ``least`` has no more than these
+        self.gaps = np.floor(2 * (1 - least) * lengths + 1e-9).astype(np.int64)
+        self.needed = least * lengths - 1e-9
+        shortest = np.minimum(lengths, size)
+        self.indexes = [Grams({i: self.words[i] for i in np.flatnonzero(shortest == n).tolist()}, n)
+                        for n in np.unique(shortest).tolist() if n]
+
+    def find(self, words: np.ndarray, bounds: np.ndarray):
+        """Yield (row, item, passage) for every place where an item may stand."""
+        for index in self.indexes:
+            row, item, start = index.find(words, bounds)
+            order = np.lexsort((start, item, row))
+            row, item, start = row[order], item[order], start[order]
+            new = np.ones(len(row), bool)
+            new[1:] = (row[1:] != row[:-1]) | (item[1:] != item[:-1]) | (np.diff(start) > self.gaps[item[1:]])
+            begins = np.flatnonzero(new)
+            ends = np.append(begins[1:], len(row)) - 1
+            for a, b in zip(begins.tolist(), ends.tolist()):
+                r, i = row[a], item[a]
+                first = max(bounds[r], start[a] - self.gaps[i])
+                last = min(bounds[r + 1], start[b] + len(self.words[i]) + self.gaps[i])
+                passage = words[first:last]
+                if np.isin(self.words[i], passage).sum() >= self.needed[i]:
+                    yield r, i, passage
 
 
 def _hits(docs: DataFrame, items: Items, least: float) -> DataFrame:
@@ -79,7 +111,7 @@ def _hits(docs: DataFrame, items: Items, least: float) -> DataFrame:
         hasher = WordHasher(SEPARATORS)
         for batch in batches:
             found = [(first + r, i, passage)
-                     for first, words, bounds, _ in hasher.chunks(pc.utf8_lower(batch.column(1)))
+                     for first, words, bounds in word_hashes(batch.column(1), hasher)
                      for r, i, passage in items.find(words, bounds)]
             if found:
                 rows, which, passages = zip(*found)
@@ -134,11 +166,11 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, size: int = 3, least: fl
 
     ``docs`` has doc_id and text, ``benchmark`` item_id and text. ``score`` is the alignment score
     as a share of that of a verbatim copy; pairs below ``least`` are left out. A copy is found if
-    it kept ``size`` words in a row anywhere. Items with fewer than ``size`` words, null texts and
-    null item ids find nothing.
+    it kept ``size`` words in a row anywhere, of a shorter item all words. Items without a word,
+    null texts and null item ids find nothing.
     """
     benchmark = benchmark.where("text IS NOT NULL AND item_id IS NOT NULL").select(
-        "item_id", "text", F.ceil(F.length("text") / 2).alias("words"))
+        "item_id", "text", F.ceil(F.octet_length("text") / 2).alias("words"))
     total = benchmark.agg(F.sum("words")).first()[0] or 0
     passes = max(1, -(-total // MOST_WORDS))
     found = None
