@@ -1,7 +1,8 @@
 """Main text of web pages, by a path that the pages of a host agree on.
 
-Each page's containers are scored by the running text that stands in them. Pages then vote for
-the generalised path of their best container, written as tags and classes without digits. The
+Each page's containers are scored by the running text that stands in them. The best one is widened
+to the article around it, so that a title or lead outside the body's own container is kept. Pages
+then vote for its generalised path, written as tags and classes without digits. The
 host's winning path is where every page of that host is read again, so a page on which an
 advert outweighs a short article is still read at the right place.
 """
@@ -38,6 +39,10 @@ MARKS = set("ad ads advert adverts advertisement advertising adslot banner spons
             "complementary contentinfo search dialog".split())
 #: Elements that can hold an article.
 CONTAINERS = set("article body center div main section td".split())
+#: Elements that hold sentences and titles.
+PROSE = set("p h1 h2 h3 h4 h5 h6 blockquote pre".split())
+#: Elements and marks of the frame around all pages of a site; what has one in it is no article.
+FRAME = set("nav footer header aside navbar navigation menu sidebar masthead topbar contentinfo".split())
 
 
 #: A name such as has-sidebar tells what an element has beside or in it, not what it is.
@@ -54,10 +59,11 @@ def mark_words(names: str) -> frozenset[str]:
 class Node:
     """An open or closed element: its generalised path and the text score it has gathered."""
 
-    __slots__ = ("tag", "path", "outside", "score", "parent")
+    __slots__ = ("tag", "path", "outside", "score", "parent", "frames")
 
     def __init__(self, tag: str, path: str, outside: bool, parent: "Node | None"):
         self.tag, self.path, self.outside, self.parent, self.score = tag, path, outside, parent, 0.0
+        self.frames = False     # whether a part of the site's frame stands directly in it
 
 
 class PageReader(HTMLParser):
@@ -89,6 +95,8 @@ class PageReader(HTMLParser):
                    or (tag not in ("html", "body", "article", "main") and bool(words)))
         kinds = ".".join(re.sub(r"\d+", "", c) for c in given.get("class", "").lower().split())
         path = f"{self.node.path}/{tag}" + (f".{kinds}" if kinds else "")
+        if outside and not FRAME.isdisjoint({tag, *words}):
+            self.node.frames = True
         self.node = Node(tag, path, outside, self.node)
         if tag in CONTAINERS and not outside:
             self.containers.append(self.node)
@@ -127,17 +135,60 @@ def read_page(html: str | None) -> PageReader:
     return reader
 
 
+def adds(reader: PageReader, outer: Node, inner: Node, sections: bool) -> int:
+    """How much running text ``outer`` has besides ``inner``, less its links and other text.
+
+    Text that stands in a container of its own is running text only with ``sections``, and only
+    if it is prose and ``outer`` is not the frame of a site. None if there is no text at all.
+    """
+    total = None
+    for text, node, _ in reader.texts:
+        size = len(text.strip())
+        linked = prose = apart = False
+        while size and node.parent and node is not outer and node is not inner:
+            linked |= node.tag == "a"
+            prose |= node.tag in PROSE
+            apart |= node.tag in CONTAINERS
+            node = node.parent
+        if size and node is outer:
+            running = not linked and (not apart or (sections and prose and not outer.frames))
+            total = (total or 0) + (size if running else -size)
+    return total
+
+
+def widened(reader: PageReader, node: Node, sections: bool) -> Node:
+    """The article or main element around ``node``; without one, the largest container around it
+    that adds running text at every step."""
+    around = []
+    up = node
+    while up.parent:
+        if up.tag in CONTAINERS:
+            around.append(up)
+        up = up.parent
+    for tag in ("article", "main"):
+        named = [n for n in around if n.tag == tag]
+        if named:
+            return named[-1]
+    for outer in around[1:]:
+        more = adds(reader, outer, node, sections)
+        if more is not None:
+            if more <= 0:
+                break
+            node = outer
+    return node
+
+
 def best_path(reader: PageReader) -> str | None:
-    """The path of the container with most running text of its own; the first one if tied."""
+    """The path of the container with most running text of its own, widened; the first one if tied."""
     best = max(reader.containers, key=lambda n: n.score, default=None)
-    return best.path if best is not None and best.score > 0 else None
+    return widened(reader, best, True).path if best is not None and best.score > 0 else None
 
 
 def text_at(reader: PageReader, path: str | None) -> str:
-    """All text in containers with that path; with none of them, in the page's best container."""
-    paths = {n.path for n in reader.containers}
-    if path not in paths:
-        path = best_path(reader)
+    """All text in containers with that path, and titles and leads right beside them; with none of
+    them, in the page's best container."""
+    known = next((n for n in reader.containers if n.path == path), None)
+    path = best_path(reader) if known is None else widened(reader, known, False).path
     parts = []
     for text, node, fresh in reader.texts:
         while path is not None and node.parent and node.path != path:
