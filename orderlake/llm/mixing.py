@@ -1,70 +1,85 @@
 """Order documents so that their sources appear in given proportions all the way through.
 
-Documents are dealt in blocks. A source with a target weight owes one block in each of its
-windows: the k-th block may start at floor(k / weight) and is due by ceil((k + 1) / weight).
-Taking the released block with the earliest deadline at every turn (proportionate-fair
-scheduling) keeps each source less than one block away from its share at any moment.
+Documents are dealt in blocks. If blocks could be split at will, every source would always get its
+exact share; when one runs out, the others share its weight. The time in which a block would be
+dealt in this way is its window. Taking the released block with the earliest deadline at every
+turn (proportionate-fair scheduling) deals each block within its window, rounded to whole turns,
+and so keeps each source less than one block away from its share at any moment.
 """
 
 from __future__ import annotations
 
 import heapq
+from bisect import bisect_right
+from collections.abc import Iterator
+from math import ceil, floor
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-PERIOD = 1000           # turns after which the order of the sources repeats
-MOST_SOURCES = 100      # further sources share one weight
 REST = "\x00rest"
-
-
-def shares(weights: dict[str, float], period: int = PERIOD) -> dict[str, int]:
-    """Whole turns per period for each source, at least one, by largest remainder."""
-    total = sum(weights.values())
-    spare = period - len(weights)
-    exact = {s: w / total * spare for s, w in weights.items()}
-    turns = {s: 1 + int(x) for s, x in exact.items()}
-    for s in sorted(exact, key=lambda s: (int(exact[s]) - exact[s], s))[:period - sum(turns.values())]:
-        turns[s] += 1
-    return turns
-
-
-def earliest_deadline_first(turns: dict[str, int]) -> dict[str, list[int]]:
-    """The turns of one period at which each source deals its blocks."""
-    period = sum(turns.values())
-    release = sorted((k * period // n, -(-(k + 1) * period // n), s)
-                     for s, n in turns.items() for k in range(n))
-    out: dict[str, list[int]] = {s: [] for s in turns}
+ROUNDING = 1e-6
+
+
+class Shares:
+    """When each source would have got its first k blocks if blocks could be split at will."""
+
+    def __init__(self, blocks: dict[str, int], weights: dict[str, float]):
+        self.weights = weights
+        ends = sorted((n / weights[s], s) for s, n in blocks.items())
+        # from each moment on, the turns so far and the weight of the sources that are left
+        self.moments, self.turns, self.left = [0.0], [0.0], []
+        left = [0.0]
+        for _, s in reversed(ends):
+            left.append(left[-1] + weights[s])
+        self.left = left[::-1]
+        for (moment, _), weight in zip(ends, self.left):
+            self.turns.append(self.turns[-1] + (moment - self.moments[-1]) * weight)
+            self.moments.append(moment)
+
+    def turn(self, source: str, k: int) -> float:
+        moment = k / self.weights[source]
+        at = bisect_right(self.moments, moment) - 1
+        return self.turns[at] + (moment - self.moments[at]) * self.left[at]
+
+
+def earliest_deadline_first(blocks: dict[str, int], weights: dict[str, float]) -> Iterator[str]:
+    """The source that deals its next block at each turn, until all blocks are dealt."""
+    shares = Shares(blocks, weights)
+    dealt = dict.fromkeys(blocks, 0)
+    ends = {s: shares.turn(s, 1) for s in blocks}
+    later = [(0, s) for s, n in sorted(blocks.items()) if n]
     due: list[tuple[int, str]] = []
-    at = 0
-    for now in range(period):
-        while at < len(release) and release[at][0] <= now:
-            heapq.heappush(due, release[at][1:])
-            at += 1
-        out[heapq.heappop(due)[1]].append(now)
-    return out
-
-
-def phases(blocks: dict[str, int], weights: dict[str, float]) -> list[tuple]:
-    """(source, first block, last + 1, first turn, turns per period, period, turns) of the plan.
-
-    When a source runs out, a new phase begins in which the others share its weight.
+    for now in range(sum(blocks.values())):
+        while later and (later[0][0] <= now or not due):
+            s = heapq.heappop(later)[1]
+            heapq.heappush(due, (ceil(ends[s] - ROUNDING), s))
+        s = heapq.heappop(due)[1]
+        dealt[s] += 1
+        if dealt[s] < blocks[s]:
+            heapq.heappush(later, (floor(ends[s] + ROUNDING), s))
+            ends[s] = shares.turn(s, dealt[s] + 1)
+        yield s
+
+
+def bucket_turns(sizes: dict[str, list[tuple[int, int]]], weights: dict[str, float],
+                 block: int) -> Iterator[tuple[str, int, int, list[int]]]:
+    """(source, bucket, rows before it, turns of its blocks) from the (bucket, rows) of each source.
+
+    A block that two buckets share is listed with both. Only unfinished buckets are held.
     """
-    left, done, base, plan = {s: n for s, n in blocks.items() if n}, dict.fromkeys(blocks, 0), 0, []
-    while left:
-        turns = shares({s: weights[s] for s in left})
-        order, period = earliest_deadline_first(turns), sum(turns.values())
-        end = min((n - 1) // turns[s] * period + order[s][(n - 1) % turns[s]] + 1
-                  for s, n in left.items())
-        for s, n in list(left.items()):
-            dealt = end // period * turns[s] + sum(t < end % period for t in order[s])
-            plan.append((s, done[s], done[s] + dealt, base, turns[s], period, order[s]))
-            done[s] += dealt
-            left[s] -= dealt
-            if not left[s]:
-                del left[s]
-        base += end
-    return plan
+    blocks = {s: -(-sum(n for _, n in own) // block) for s, own in sizes.items()}
+    at, before, done, turns = dict.fromkeys(sizes, 0), dict.fromkeys(sizes, 0), dict.fromkeys(sizes, 0), {}
+    for turn, s in enumerate(earliest_deadline_first(blocks, weights)):
+        turns.setdefault(s, []).append(turn)
+        done[s] += block
+        while at[s] < len(sizes[s]) and before[s] + sizes[s][at[s]][1] <= done[s]:
+            bucket, n = sizes[s][at[s]]
+            yield s, bucket, before[s], turns[s]
+            at[s] += 1
+            before[s] += n
+            turns[s] = [turn] if before[s] < done[s] else []
 
 
 def mixed(docs: DataFrame, weights: dict[str, float] | None = None, block: int = 16,
@@ -72,54 +87,50 @@ def mixed(docs: DataFrame, weights: dict[str, float] | None = None, block: int =
     """Add position, block and turn to every row of ``docs`` (doc_id, source and others).
 
     Read in the order of position, every source deals its blocks of ``block`` documents as its
-    weight asks; positions are unique but may have gaps. ``weights`` gives the target weight of
-    up to 100 sources; all others, and null sources, share the smallest of these. By default the
-    weight is the square root of a source's size, which lifts small sources. No row is dropped or
-    repeated: when a source runs out, the others share its weight. Within a source the order is
-    random but fixed. Earlier columns of the three names are replaced.
+    weight asks; positions are unique but may have gaps. ``weights`` gives the target weights of
+    sources; all others, and null sources, share the smallest of these. By default the weight is
+    the square root of a source's size, for every source, which lifts small ones. No row is
+    dropped or repeated: when a source runs out, the others share its weight. Within a source the
+    order is random but fixed. Earlier columns of the three names are replaced.
 
     Rows are numbered in buckets of about ``bucket`` rows, so a source of any size is spread over
-    many tasks.
+    many tasks. One task deals the turns; it reads only the sizes of the buckets.
     """
-    spark = docs.sparkSession
     docs = docs.drop("position", "block", "turn")
     kept = docs.columns
-    if weights is None:
-        sizes = (docs.where("source IS NOT NULL").groupBy("source").count()
-                 .orderBy(F.desc("count"), "source").limit(MOST_SOURCES).collect())
-        weights = {r["source"]: r["count"] ** 0.5 for r in sizes}
-    if len(weights) > MOST_SOURCES or any(w <= 0 for w in weights.values()):
-        raise ValueError(f"give positive weights of at most {MOST_SOURCES} sources")
-    weights = {**weights, REST: min(weights.values(), default=1.0)}
-
-    queue = F.when(F.col("source").isin(*[s for s in weights if s != REST]), F.col("source")).otherwise(REST)
+    if weights is not None and any(w <= 0 for w in weights.values()):
+        raise ValueError("give positive weights")
+
+    queue = F.col("source") if weights is None else F.when(F.col("source").isin(list(weights)), F.col("source"))
     random = F.xxhash64(F.lit(7), "doc_id")
     buckets = max(1, -(-docs.count() // bucket))
-    dealt = docs.select("*", queue.alias("_queue"), random.alias("_random"),
+    dealt = docs.select("*", F.coalesce(queue, F.lit(REST)).alias("_queue"), random.alias("_random"),
                         F.pmod(random, F.lit(buckets)).alias("_bucket"))
-    sizes = dealt.groupBy("_queue", "_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    ahead = Window.partitionBy("_queue").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_queue", "_bucket", F.coalesce(F.sum("_n").over(ahead), F.lit(0)).alias("_before"))
-
-    blocks = {r["_queue"]: -(-r["n"] // block)
-              for r in sizes.groupBy("_queue").agg(F.sum("_n").alias("n")).collect()}
-    plan = spark.createDataFrame(phases(blocks, weights), (
-        "_queue string, first long, until long, base long, n long, period long, turns array<long>"))
-    plan = plan.groupBy("_queue").agg(F.collect_list(F.struct(
-        "first", "until", "base", "n", "period", "turns")).alias("_phases"))
 
+    def deal(batches):
+        sizes: dict[str, list[tuple[int, int]]] = {}
+        for batch in batches:
+            for s, own, n in zip(*(c.to_pylist() for c in batch.columns)):
+                sizes.setdefault(s, []).append((own, n))
+        target = weights
+        if target is None:
+            target = {s: sum(n for _, n in own) ** 0.5 for s, own in sizes.items() if s != REST}
+        target = {**target, REST: min(target.values(), default=1.0)}
+        plan = bucket_turns({s: sorted(own) for s, own in sizes.items()}, target, block)
+        for s, own, before, turns in plan:
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([s]), pa.array([own]), pa.array([before]), pa.array([turns], pa.list_(pa.int64()))],
+                ["_queue", "_bucket", "_before", "_turns"])
+
+    plan = (dealt.groupBy("_queue", "_bucket").agg(F.count(F.lit(1)).alias("_n")).repartition(1)
+            .mapInArrow(deal, "_queue string, _bucket long, _before long, _turns array<long>"))
     within = Window.partitionBy("_queue", "_bucket").orderBy("_random", "doc_id")
-    number = F.col("_before") + F.row_number().over(within) - 1
-    placed = (dealt.join(offsets, ["_queue", "_bucket"]).withColumn("_number", number)
-              .withColumn("block", F.floor(F.col("_number") / block))
-              .join(F.broadcast(plan), "_queue"))   # a row for each of 101 queues at most
-    phase = F.filter("_phases", lambda p: (p["first"] <= F.col("block")) & (F.col("block") < p["until"]))[0]
-    since = F.col("block") - F.col("_phase.first")
-    turn = (F.col("_phase.base") + F.floor(since / F.col("_phase.n")) * F.col("_phase.period")
-            + F.element_at("_phase.turns", (since % F.col("_phase.n") + 1).cast("int")))
-    return (placed.withColumn("_phase", phase).withColumn("turn", turn)
-            .select(*kept, (F.col("turn") * block + F.col("_number") % block).alias("position"),
-                    "block", "turn"))
+    number = F.col("_before") + F.col("_row") - 1
+    first = F.floor(F.col("_before") / block)
+    return (dealt.withColumn("_row", F.row_number().over(within)).join(plan, ["_queue", "_bucket"])
+            .withColumn("block", F.floor(number / block))
+            .withColumn("turn", F.element_at("_turns", (F.col("block") - first + 1).cast("int")))
+            .select(*kept, (F.col("turn") * block + number % block).alias("position"), "block", "turn"))
 
 
 def mixed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -9,13 +9,36 @@ from orderlake.llm import mixing
 from orderlake.llm.storage import stored
 
 
-def test_shares_stay_within_one_block():
-    turns = mixing.shares({"a": 5.0, "b": 3.0, "c": 0.1, "d": 1.0}, period=200)
-    order = mixing.earliest_deadline_first(turns)
-    assert sum(turns.values()) == 200 and {s: len(o) for s, o in order.items()} == turns
-    for s, own in order.items():
-        for t in range(201):
-            assert abs(sum(x < t for x in own) - t * turns[s] / 200) < 1
+@pytest.mark.parametrize("weights", [
+    {"a": 5.0, "b": 3.0, "c": 0.1, "d": 1.0},
+    {"big": 9.5, **{f"s{i}": 1.0 for i in range(19)}},
+    {"big": 300.0, **{f"s{i}": 1 + i ** 0.5 / 7 for i in range(300)}}])
+def test_shares_stay_within_one_block(weights):
+    total, turns = sum(weights.values()), 60_000
+    blocks = {s: int(w / total * turns) + 2 for s, w in weights.items()}    # none runs out before
+    dealt = dict.fromkeys(weights, 0)
+    for t, s in enumerate(mixing.earliest_deadline_first(blocks, weights)):
+        if t == turns:
+            break
+        if t % 97 == 0:
+            assert all(abs(dealt[x] - t * w / total) < 1 + 1e-5 for x, w in weights.items())
+        assert abs(dealt[s] - t * weights[s] / total) < 1 + 1e-5
+        dealt[s] += 1
+
+
+def test_others_share_the_weight_of_a_source_that_ran_out():
+    order = list(mixing.earliest_deadline_first({"a": 10, "b": 400, "c": 200}, {"a": 2.0, "b": 2.0, "c": 1.0}))
+    assert Counter(order) == {"a": 10, "b": 400, "c": 200}
+    for t in range(25, 611):
+        assert abs(order[:t].count("b") - 10 - (t - 25) * 2 / 3) < 1 + 1e-5
+
+
+def test_every_source_has_its_own_weight(spark):
+    docs = spark.range(12_000).selectExpr("id AS doc_id", "concat('s', id % 300) AS source")
+    out = mixing.mixed(docs, block=4, bucket=1000).orderBy("position").collect()
+    assert len({r.position for r in out}) == 12_000 and {r.turn for r in out} == set(range(3000))
+    for part in range(0, 12_000, 1200):
+        assert set(Counter(r.source for r in out[part:part + 1200]).values()) == {4}
 
 
 def test_order_follows_the_weights(spark):
