@@ -68,3 +68,15 @@ def test_pipeline_stages_drop_only_what_they_should(spark, sf001):
         counts.append(left.count())
     assert counts[1] == counts[0] - 2
     assert counts[1] > counts[2] > counts[3] == counts[4] == counts[5]
+
+
+def test_documents_without_an_id(spark, sf001):
+    item = spark.read.parquet(f"{sf001}/benchmark.parquet").where("text IS NOT NULL").first().text
+    words = [f"word{i}" for i in range(100)]
+    near, other = " ".join(words + ["end"]), " ".join(words[::-1])
+    rows = [(1, " ".join(words)), (None, near), (None, other), (None, other), (None, other + " end"), (None, "x " + item)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = corpus_pipeline.remove_near_copies(spark, docs, sf001).collect()
+    assert sorted(r.text[:6] for r in left) == sorted(["word0 ", "word99", ("x " + item)[:6]])
+    clean = corpus_pipeline.remove_benchmark_items(spark, docs, sf001).collect()
+    assert sorted(map(str, clean)) == sorted(map(str, docs.collect()[:5]))
