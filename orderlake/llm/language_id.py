@@ -19,6 +19,7 @@ from orderlake.llm.storage import for_python
 
 UNDETERMINED = "und"
 FEATURES = 4096
+MOST_CLASSES = 50       # more are first told apart in groups of similar ones
 
 #: Families of common languages by ISO 639-1 code; any other label is a family of its own.
 FAMILIES = {
@@ -98,6 +99,40 @@ class Pairwise:
         return self.classes[best], float(total[best] / (len(self.classes) - 1))
 
 
+def alike(x: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """For each row, one of ``MOST_CLASSES`` labels: the one most like the row's own label."""
+    classes, row = np.unique(labels.astype(str), return_inverse=True)
+    means = np.zeros((len(classes), x.shape[1]), np.float32)
+    np.add.at(means, row, x)
+    means /= np.maximum(np.linalg.norm(means, axis=1, keepdims=True), 1e-9)
+    chosen, near = [0], means @ means[0]
+    while len(chosen) < MOST_CLASSES:   # the label least like all that were chosen before
+        near[chosen] = np.inf
+        chosen.append(int(near.argmin()))
+        near = np.maximum(near, means @ means[chosen[-1]])
+    group = (means @ means[chosen].T).argmax(axis=1)
+    group[chosen] = np.arange(len(chosen))
+    return classes[np.array(chosen)[group]][row].astype(object)
+
+
+class Classes:
+    """Pairwise machines; of many classes, groups of similar ones are told apart first."""
+
+    def __init__(self, x: np.ndarray, labels: np.ndarray):
+        self.classes = sorted(set(labels.tolist()))
+        many = len(self.classes) > MOST_CLASSES
+        groups = alike(x, labels) if many else labels
+        self.top = Pairwise(x, groups)
+        self.within = {g: Classes(x[groups == g], labels[groups == g]) for g in self.top.classes} if many else {}
+
+    def predict(self, x: np.ndarray) -> tuple[str, float]:
+        found, sure = self.top.predict(x)
+        if found in self.within:
+            found, surer = self.within[found].predict(x)
+            sure *= surer
+        return found, sure
+
+
 class LanguageModel:
     """Families first, then the languages of the chosen family."""
 
@@ -105,8 +140,8 @@ class LanguageModel:
         x = np.array([features(t) for t in texts], np.float32).reshape(-1, FEATURES)
         languages = np.array(languages, object)
         kin = np.array([family_of(x, families) for x in languages], object)
-        self.family = Pairwise(x, kin) if len(x) else None
-        self.within = {f: Pairwise(x[kin == f], languages[kin == f]) for f in set(kin.tolist())}
+        self.family = Classes(x, kin) if len(x) else None
+        self.within = {f: Classes(x[kin == f], languages[kin == f]) for f in set(kin.tolist())}
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """(language, score); ``und`` and 0 for a text without letters or an untrained model."""
@@ -119,11 +154,13 @@ class LanguageModel:
 
 
 def train(docs: DataFrame, families: dict[str, str] | None = None, per_language: int = 600,
-          most_languages: int = 50) -> LanguageModel:
-    """Fit on at most ``per_language`` labelled documents (doc_id, text, lang) of each of the
-    ``most_languages`` commonest languages, none of them held out."""
+          most_rows: int = 30_000) -> LanguageModel:
+    """Fit on at most ``per_language`` labelled documents (doc_id, text, lang) of every language,
+    none of them held out; on fewer of each if there would be more than ``most_rows``."""
+    languages = max(1, docs.where("lang IS NOT NULL").select("lang").distinct().count())
+    per_language = max(1, min(per_language, most_rows // languages))
     rows = sample(docs, docs.select("doc_id", F.col("lang").alias("label")),
-                  per_language, most_languages).orderBy("label", F.xxhash64("text")).collect()
+                  per_language, languages).orderBy("label", F.xxhash64("text")).collect()
     return LanguageModel([r.text for r in rows], [r.label for r in rows], families)
 
 

@@ -1,5 +1,7 @@
 """Language identification and quality scores: held-out accuracy and odd rows."""
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -26,6 +28,18 @@ def test_language_without_labels(spark):
     assert language_id.identify(docs, language_id.train(docs)).first().lang_pred == "und"
 
 
+def test_every_labelled_language_is_learned(spark):
+    # made-up languages of five words each
+    rng = random.Random(3)
+    words = {f"x{i}": ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(5)] for i in range(120)}
+    rows = [(i * 8 + j, " ".join(own[j % 5:] + own), s) for i, (s, own) in enumerate(words.items()) for j in range(8)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language_id.train(docs, most_rows=600)
+    assert set(model.within) == set(words) and len(model.family.top.classes) == language_id.MOST_CLASSES
+    right = [model.predict(text)[0] == lang for _, text, lang in rows]
+    assert sum(right) > 0.95 * len(right)
+
+
 def test_families_come_first():
     model = language_id.LanguageModel(["der und die"] * 3 + ["le la des"] * 3 + ["el los una"] * 3,
                                       ["de"] * 3 + ["fr"] * 3 + ["es"] * 3)
