@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.llm.hashing import mix
@@ -48,13 +48,27 @@ def word_counts(docs: DataFrame) -> DataFrame:
     return texts.mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def trie_nodes(letters: np.ndarray) -> np.ndarray:
-    """The numbers of the nodes on the way down a trie, from the root to the whole word."""
-    powers = np.full(len(letters), _ODD)
-    powers[:1] = 1
-    steps = mix(letters.astype(np.uint64) + np.uint64(1)) * np.multiply.accumulate(powers)
-    depth = np.arange(len(letters) + 1, dtype=np.uint64)
-    return mix(np.concatenate([[np.uint64(0)], np.cumsum(steps)]) ^ mix(depth + np.uint64(1))).view(np.int64)
+def trie_nodes(letters: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of the prefix and the suffix node at every place of every word.
+
+    ``letters`` holds the words one after the other. A word has a place before each letter and one
+    at its end: what stands before a place is its prefix, what stands after it its suffix.
+    """
+    powers = np.full(int(sizes.max(initial=0)) + 1, _ODD)
+    powers[0] = 1
+    powers = np.multiply.accumulate(powers)
+    ends = np.cumsum(sizes)
+    starts = ends - sizes
+    at = np.arange(len(letters)) - np.repeat(starts, sizes)
+    values = mix(letters.astype(np.uint64) + np.uint64(1))
+    down = np.concatenate([[np.uint64(0)], np.cumsum(values * powers[at])])
+    up = np.concatenate([[np.uint64(0)], np.cumsum(values * powers[np.repeat(sizes, sizes) - 1 - at])])
+    places = sizes + 1
+    depth = np.arange(places.sum()) - np.repeat(np.cumsum(places) - places, places)
+    place = np.repeat(starts, places) + depth
+    node = lambda path, depth: mix(path ^ mix(depth.astype(np.uint64) + np.uint64(1))).view(np.int64)
+    return (node(down[place] - np.repeat(down[starts], places), depth),
+            node(np.repeat(up[ends], places) - up[place], np.repeat(sizes, places) - depth))
 
 
 def node_pairs(words: DataFrame) -> DataFrame:
@@ -65,21 +79,20 @@ def node_pairs(words: DataFrame) -> DataFrame:
     """
     def pairs(batches):
         for batch in batches:
-            parts = []
-            for i, word in enumerate(batch.column(1)):
-                letters = np.frombuffer(word.as_py().encode("utf-32-le"), np.uint32)
-                prefix, suffix = trie_nodes(letters), trie_nodes(letters[::-1])[::-1]
-                repeated = np.zeros(len(letters), np.int64)
-                repeated[1:] = letters[1:] == letters[:-1]
-                parts.append((np.full(2 * len(letters) + 1, i), np.concatenate([prefix, prefix[:-1]]),
-                              np.concatenate([suffix, suffix[1:]]),
-                              np.concatenate([np.zeros(len(prefix), np.int64), 1 + repeated])))
-            if parts:
-                row, prefix, suffix, kind = map(np.concatenate, zip(*parts))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(prefix), pa.array(suffix), pa.array(kind.astype(np.int32)),
-                     batch.column(0).take(pa.array(row)), batch.column(2).take(pa.array(row))],
-                    ["prefix", "suffix", "kind", "id", "n"])
+            words = batch.column(1).to_pylist()
+            letters = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32)
+            sizes = np.array([len(w) for w in words], np.int64)
+            prefix, suffix = trie_nodes(letters, sizes)
+            row = np.repeat(np.arange(len(words)), sizes + 1)
+            letter = np.arange(len(row)) != np.repeat(np.cumsum(sizes + 1) - 1, sizes + 1)
+            skip = np.flatnonzero(letter)       # places before a letter, which may be left out
+            repeated = np.zeros(len(letters), np.int32)
+            repeated[1:] = (letters[1:] == letters[:-1]) & (row[skip[1:]] == row[skip[:-1]])
+            row = pa.array(np.concatenate([row, row[skip]]))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.concatenate([prefix, prefix[skip]])), pa.array(np.concatenate([suffix, suffix[skip + 1]])),
+                 pa.array(np.concatenate([np.zeros(len(prefix), np.int32), 1 + repeated])),
+                 batch.column(0).take(row), batch.column(2).take(row)], ["prefix", "suffix", "kind", "id", "n"])
 
     return words.select("id", "word", "n").mapInArrow(
         pairs, "prefix long, suffix long, kind int, id long, n long")
@@ -93,8 +106,10 @@ def neighbours(words: DataFrame) -> DataFrame:
     """
     # the commonest word first, then the smallest id
     word = F.struct((-F.col("n")).alias("less"), F.col("id").alias("id"), F.col("kind").alias("kind"))
-    groups = (node_pairs(words).groupBy("prefix", "suffix")
-              .agg(F.array_sort(F.collect_list(word)).alias("all")).where(F.size("all") > 1))
+    # most pairs belong to one word only and go before lists are made
+    shared = F.count(F.lit(1)).over(Window.partitionBy("prefix", "suffix"))
+    groups = (node_pairs(words).withColumn("words", shared).where("words > 1").groupBy("prefix", "suffix")
+              .agg(F.array_sort(F.collect_list(word)).alias("all")))
 
     def near(w: Column) -> Column:
         """What the pair makes near to ``w``: words short of a letter there meet each other, the
