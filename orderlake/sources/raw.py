@@ -7,11 +7,15 @@ Both are read with the fixed schemas of ``orderlake.schemas``; nothing is inferr
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from orderlake.schemas import RAW_TABLE_NAMES, TABLES
 
 # Timestamps in CSV exports: microseconds optional.
 CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
+# Stands for ``""`` while a file is parsed, apart from NULL; no text can hold this code point.
+QUOTED_EMPTY = "\uffff"
 
 
 def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -34,29 +38,32 @@ def normalize_headers(df: DataFrame) -> DataFrame:
 def csv_ingest(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read a headed CSV export of raw table ``name`` into its fixed schema.
 
-    Quoted fields may hold commas, doubled quotes and any UTF-8 text, in reviews also CR/LF;
-    other exports have one record per line, so large files are read in parallel. An empty
-    unquoted field is NULL and ``""`` is an empty string. The header is checked against the
-    schema by name (case-insensitively), and a malformed record fails the read instead of
-    being dropped or nulled.
+    Quoted fields may hold commas, doubled quotes, line breaks and any UTF-8 text. A file is
+    therefore read by one task; large exports come in many part files, which are read side by
+    side. An empty unquoted field is NULL and ``""`` is an empty string, which only text columns
+    may hold. The header is checked against the schema by name (case-insensitively), and a
+    malformed record fails the read instead of being dropped or nulled.
     """
     spec = TABLES[name]
     df = (spark.read
           .schema(spec.schema)
           .option("header", True)
           .option("enforceSchema", False)
-          .option("multiLine", name == "order_reviews")
+          .option("multiLine", True)
           .option("quote", '"')
           .option("escape", '"')
           .option("encoding", "UTF-8")
           .option("mode", "FAILFAST")
           .option("nullValue", "")
-          .option("emptyValue", "")
+          .option("emptyValue", QUOTED_EMPTY)
           .option("ignoreLeadingWhiteSpace", False)
           .option("ignoreTrailingWhiteSpace", False)
           .option("timestampNTZFormat", CSV_TIMESTAMP_FORMAT)
           .option("timestampFormat", CSV_TIMESTAMP_FORMAT)
           .csv(path))
+    texts = {f.name for f in spec.schema if f.dataType == T.StringType()}
+    df = df.select(*[F.when(F.col(c) != QUOTED_EMPTY, F.col(c)).when(F.col(c).isNotNull(), "").alias(c)
+                     if c in texts else F.col(c) for c in df.columns])
     return normalize_headers(df)
 
 
