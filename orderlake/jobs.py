@@ -19,6 +19,7 @@ from orderlake.plans import behaviour as B
 from orderlake.plans import demand as D
 from orderlake.plans import gold as G
 from orderlake.plans import reports as R
+from orderlake.plans import timeline as T
 from orderlake.plans.layers import FirstRun, build_gold
 from orderlake.plans.silver import SILVER_BUILDERS
 from orderlake.session import shared_root
@@ -410,3 +411,33 @@ def customer_address_history(spark, root):
     run = FirstRun(spark, root)
     history = B.customer_address_history(run.silver["silver_orders"], run.silver["silver_customers"])
     return fresh_store(spark, "addresses").replace(history, "gold", "customer_address_history")
+
+
+# -- along the calendar -------------------------------------------------------------------
+def orders_in_transit(spark, root):
+    run = FirstRun(spark, root)
+    return T.orders_in_transit(run.raw["shop_orders"], run.silver["silver_customers"])
+
+
+def delivery_survival(spark, root):
+    run = FirstRun(spark, root)
+    return T.delivery_survival(run.raw["shop_orders"], run.silver["silver_customers"])
+
+
+def line_price_before(spark, root):
+    raw = FirstRun(spark, root).raw
+    return T.line_price_before(raw["order_items"], raw["shop_orders"])
+
+
+def order_address_at_purchase(spark, root):
+    run = FirstRun(spark, root)
+    customers = run.silver["silver_customers"]
+    history = B.customer_address_history(run.raw["shop_orders"], customers)
+    return T.order_address_at_purchase(run.raw["shop_orders"], customers, history)
+
+
+def revenue_subtotals(spark, root):
+    run = FirstRun(spark, root)
+    silver = run.silver
+    lines = G.fact_order_items(silver["silver_order_items"], silver["silver_orders"], silver["silver_customers"])
+    return T.revenue_subtotals(lines, silver["silver_customers"], run.gold["dim_products"])
