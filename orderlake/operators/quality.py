@@ -99,32 +99,59 @@ def accepted_value_violations(fact: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def _key_failures(table: DataFrame, key: str, columns: list[str]) -> DataFrame:
+    """One row: repeated values of ``key``, and NULLs in each of ``columns``, from one scan."""
+    others = [c for c in columns if c != key]
+    rows = table.groupBy(key).agg(F.count(F.lit(1)).alias("_n"),
+                                  *[F.count_if(F.col(c).isNull()).alias(f"null_{c}") for c in others])
+    missing = F.sum(F.when(F.col(key).isNull(), F.col("_n"))).alias(f"null_{key}")
+    return rows.agg(F.count_if(F.col(key).isNotNull() & (F.col("_n") > 1)).alias(f"unique_{key}"),
+                    missing, *[F.sum(f"null_{c}").alias(f"null_{c}") for c in others])
+
+
+def _fact_failures(fact: DataFrame, columns: list[str], late_limit: float) -> DataFrame:
+    """One row with the failures of every check that looks at single rows of the fact table.
+
+    Rows are first counted per status and score, which leaves little to look through for values
+    outside their lists.
+    """
+    grouped = [c for _, c, _, _ in ACCEPTED_VALUE_CHECKS]
+    counts = fact.groupBy(*grouped).agg(
+        F.count(F.lit(1)).alias("_n"), F.count_if(F.col("total_revenue") < 0).alias("_negative"),
+        F.count_if("is_late").alias("_late"),
+        *[F.count_if(F.col(c).isNull()).alias(f"null_{c}") for c in columns])
+    delivered = F.col("order_status") == "delivered"
+    late_pct = pct_round(F.sum(F.when(delivered, F.col("_late"))), F.sum(F.when(delivered, F.col("_n"))), 2)
+    outside = [F.count_distinct(F.when(~F.col(c).isin(values), F.col(c))).alias(f"outside_{c}")
+               for _, c, values, _ in ACCEPTED_VALUE_CHECKS]
+    return counts.agg(F.sum("_negative").alias("negative"), (late_pct > late_limit).cast("bigint").alias("late"),
+                      *outside, *[F.sum(f"null_{c}").alias(f"null_{c}") for c in columns])
+
+
 def quality_suite(gold: dict[str, DataFrame], late_limit: float = LATE_RATE_LIMIT) -> DataFrame:
-    """The sixteen checks: check_name, severity, failures and status (pass, warn or error)."""
-    rows = []
-    nn = not_null_violations(gold).select(
-        F.concat(F.lit("not_null_"), "table_name", F.lit("_"), "column_name").alias("check_name"),
-        F.lit("error").alias("severity"), "failures")
-    rows.append(nn)
-    for t, c in UNIQUE_CHECKS:
-        rows.append(check_unique(gold[t], c).agg(F.count(F.lit(1)).alias("failures")).select(
-            F.lit(f"unique_{t}_{c}").alias("check_name"), F.lit("error").alias("severity"),
-            "failures"))
-    for t, c, values, severity in ACCEPTED_VALUE_CHECKS:
-        rows.append(check_accepted_values(gold[t], c, values)
-                    .agg(F.count(F.lit(1)).alias("failures")).select(
-            F.lit(f"accepted_values_{t}_{c}").alias("check_name"),
-            F.lit(severity).alias("severity"), "failures"))
-    rows.append(check_non_negative_revenue(gold["fact_orders"])
-                .agg(F.count(F.lit(1)).alias("failures")).select(
-        F.lit("test_no_negative_revenue").alias("check_name"), F.lit("error").alias("severity"),
-        "failures"))
-    rows.append(check_late_rate(gold["fact_orders"], late_limit)
-                .agg(F.count(F.lit(1)).alias("failures")).select(
-        F.lit("test_late_delivery_rate").alias("check_name"), F.lit("warn").alias("severity"),
-        "failures"))
-    suite = reduce(DataFrame.unionByName, rows)
-    return suite.select(
+    """The sixteen checks: check_name, severity, failures and status (pass, warn or error).
+
+    A dimension is read once for all its checks, the fact table once for its rows and once for
+    its key.
+    """
+    parts = []
+
+    def add(failures: DataFrame, checks: list[tuple[str, str, str]]) -> None:
+        rows = ", ".join(f"'{name}', '{severity}', coalesce(`{column}`, 0)" for name, severity, column in checks)
+        parts.append(failures.selectExpr(f"stack({len(checks)}, {rows}) AS (check_name, severity, failures)"))
+
+    for table, key in UNIQUE_CHECKS:
+        columns = [c for t, c in NOT_NULL_CHECKS if t == table]
+        unique = (f"unique_{table}_{key}", "error", f"unique_{key}")
+        nulls = [(f"not_null_{table}_{c}", "error", f"null_{c}") for c in columns]
+        if table == "fact_orders":
+            add(_key_failures(gold[table], key, []), [unique])
+            add(_fact_failures(gold[table], columns, late_limit), [
+                *nulls, *[(f"accepted_values_{table}_{c}", severity, f"outside_{c}")
+                          for _, c, _, severity in ACCEPTED_VALUE_CHECKS],
+                ("test_no_negative_revenue", "error", "negative"), ("test_late_delivery_rate", "warn", "late")])
+        else:
+            add(_key_failures(gold[table], key, columns), [unique, *nulls])
+    return reduce(DataFrame.unionByName, parts).select(
         "check_name", "severity", F.col("failures").cast("bigint").alias("failures"),
-        F.when(F.col("failures") == 0, F.lit("pass")).otherwise(F.col("severity"))
-        .alias("status"))
+        F.when(F.col("failures") == 0, F.lit("pass")).otherwise(F.col("severity")).alias("status"))
