@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 
 import pandas as pd
@@ -16,11 +17,15 @@ from orderlake.llm.storage import for_python
 #: How the byte-pair vocabularies read here split a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: A long run of white space as the pattern above would cut it: all of it at the end of a text, all
+#: but its last character elsewhere. The pattern's look-ahead fails on very long runs.
+LONG_BLANK = re.compile("[{0}]{{10000,}}(?=[{0}]|\\Z)".format("\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"))
+
 
 def token_counts(docs: DataFrame, vocabulary: str) -> DataFrame:
     """Add n_tokens, the encoded length of the whole column text; null counts as empty.
 
-    ``vocabulary`` is the path of a rank file (a base64 token and its rank per line). It is read
+    Texts may hold runs of one character of any length. ``vocabulary`` is the path of a rank file (a base64 token and its rank per line). It is read
     here and sent along, so executors need no copy. Special tokens in a text are plain text.
     """
     with open(vocabulary, "rb") as lines:
@@ -29,8 +34,17 @@ def token_counts(docs: DataFrame, vocabulary: str) -> DataFrame:
     @F.pandas_udf("long")
     def count(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encoding = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        blank = tiktoken.Encoding("blanks", pat_str=r"\s+", mergeable_ranks=ranks, special_tokens={})
+
+        def length(text: str | None) -> int:
+            n, at = 0, 0
+            for run in LONG_BLANK.finditer(text or ""):
+                n += len(encoding.encode_ordinary(text[at:run.start()])) + len(blank.encode_ordinary(run[0]))
+                at = run.end()
+            return n + len(encoding.encode_ordinary(text[at:])) if text else 0
+
         for text in batches:
-            yield pd.Series([len(encoding.encode_ordinary(t)) if t else 0 for t in text], dtype="int64")
+            yield pd.Series([length(t) for t in text], dtype="int64")
 
     return for_python(docs).withColumn("n_tokens", count("text"))
 

@@ -57,3 +57,20 @@ def test_histogram_answers_every_limit(spark):
           for r in token_lengths.tokens_at(histogram, [2, 10**6]).collect()}
     assert at == {2: (sum(x > 2 for x in lengths), sum(min(x, 2) for x in lengths)), 10**6: (0, sum(lengths))}
     assert token_lengths.length_histogram(counted.limit(0)).count() == 0
+
+
+def test_long_runs_of_one_character(spark):
+    import base64
+
+    import tiktoken
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    with open(path, "rb") as lines:
+        ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, lines)}
+    plain = tiktoken.Encoding("plain", pat_str=token_lengths.SPLIT, mergeable_ranks=ranks, special_tokens={})
+    texts = [f"{a}{c * n}{b}" for n in (9_999, 10_000, 10_001, 12_345) for c in (" ", "\n", "\t ", "\u3000")
+             for a in ("", "x") for b in ("", "y", "?")]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: r.n_tokens for r in token_lengths.token_counts(docs, path).collect()} == {
+        i: len(plain.encode_ordinary(t)) for i, t in enumerate(texts)}
+    long = spark.createDataFrame([(c * 1_000_000,) for c in " a!\n"], "text string")
+    assert all(r.n_tokens > 0 for r in token_lengths.token_counts(long, path).collect())
