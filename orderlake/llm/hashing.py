@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 
 SPACES = b"\x20\x09\x0a\x0b\x0c\x0d"
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 18
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 

@@ -57,9 +57,8 @@ def slot_counts(docs: DataFrame, size: int) -> np.ndarray:
         hasher = WordHasher()
         for batch in batches:
             for _, words, bounds, _ in hasher.chunks(batch.column(0)):
-                grams = [g for g in shingle_sets(words, bounds, size) if len(g)]
-                if grams:
-                    total += np.bincount(_slot(np.concatenate(grams)), minlength=len(total))
+                for grams in shingle_sets(words, bounds, size):
+                    np.add.at(total, _slot(grams), 1)
         wide = np.uint16 if total.max() < 1 << 16 else np.uint64
         for block, part in enumerate(total.reshape(-1, 1 << BLOCK_BITS)):
             if part.any():

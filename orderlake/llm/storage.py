@@ -21,8 +21,8 @@ def stored(df: DataFrame) -> DataFrame:
 def for_python(texts: DataFrame) -> DataFrame:
     """``texts`` unchanged, for functions that read whole texts in Python.
 
-    Makes the session hand over at most 8 MB at once, so that neither long documents nor many
+    Makes the session hand over at most 2 MB at once, so that neither long documents nor many
     of them fill an executor's memory.
     """
-    texts.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "8m")
+    texts.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "2m")
     return texts
