@@ -157,26 +157,28 @@ def train(docs: DataFrame, families: dict[str, str] | None = None, per_language:
           most_rows: int = 30_000) -> LanguageModel:
     """Fit on at most ``per_language`` labelled documents (doc_id, text, lang) of every language,
     none of them held out; on fewer of each if there would be more than ``most_rows``."""
-    languages = max(1, docs.where("lang IS NOT NULL").select("lang").distinct().count())
+    languages = max(1, docs.where("lang IS NOT NULL").where(~held_out()).select("lang").distinct().count())
     per_language = max(1, min(per_language, most_rows // languages))
     rows = sample(docs, docs.select("doc_id", F.col("lang").alias("label")),
                   per_language, languages).orderBy("label", F.xxhash64("text")).collect()
     return LanguageModel([r.text for r in rows], [r.label for r in rows], families)
 
 
-def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Add lang_pred and score, read from the whole of column text alone.
+def identify(docs: DataFrame, model: LanguageModel, language: str = "lang_pred",
+             score: str = "score") -> DataFrame:
+    """Add the columns ``language`` and ``score``, read from the whole of column text alone.
 
     Null texts and texts without a letter get ``und`` and 0. Other columns are kept, but for
     earlier ones of these two names, which are replaced.
     """
-    docs = for_python(docs.drop("lang_pred", "score"))
+    docs = for_python(docs.drop(language, score))
 
     @F.pandas_udf("lang_pred string, score double")
     def predict(text: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([model.predict(t) for t in text], columns=["lang_pred", "score"])
 
-    return docs.withColumn("found", predict("text")).select(*docs.columns, "found.*")
+    return docs.withColumn("_found", predict("text")).select(
+        *docs.columns, F.col("_found.lang_pred").alias(language), F.col("_found.score").alias(score))
 
 
 def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
