@@ -26,7 +26,6 @@ from orderlake.llm.storage import for_python, stored
 RUN = re.compile("[A-Za-zÀ-ÿ]+")
 MOST_HELD = 200_000     # distinct words counted in a task before their counts are passed on
 
-_FOLD = {i: i + 32 for i in range(65, 91)}
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -38,7 +37,8 @@ def word_counts(docs: DataFrame) -> DataFrame:
             [pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.int64())], ["word", "n"])
         for batch in batches:
             for text in batch.column(0):
-                counts.update(RUN.findall(text.as_py().translate(_FOLD)))
+                # lower() on bytes changes A-Z only
+                counts.update(RUN.findall(text.as_buffer().to_pybytes().lower().decode()))
                 if len(counts) > MOST_HELD:
                     yield rows()
                     counts.clear()
