@@ -58,14 +58,24 @@ def flatten_parts(parts: Column) -> Column:
     """Struct of text (escaped, with placeholders), and attachments in the order of these.
 
     An attachment tells type, ref and tokens (0 if its size is unknown). Parts of other types and
-    null parts are taken as text; null text is empty, and so is a null list.
+    null parts are taken as text; null text is empty, and so is a null list. Texts that follow each
+    other are escaped as one, so that no control string can be put together from several parts.
     """
     parts = F.coalesce(parts, F.array().cast(f"array<{PART}>"))
     shown = F.create_map(*[F.lit(x) for kv in PLACEHOLDER.items() for x in kv])
-    text = lambda p: F.coalesce(shown[p["type"]], escape(p["text"]), F.lit(""))
-    media = F.filter(parts, lambda p: F.coalesce(p["type"].isin(*PLACEHOLDER), F.lit(False)))
+    is_media = lambda p: F.coalesce(p["type"].isin(*PLACEHOLDER), F.lit(False))
+    media = F.filter(parts, is_media)
+    texts = F.transform(parts, lambda p: F.coalesce(p["text"], F.lit("")))
+    places = F.array_compact(F.transform(parts, lambda p, i: F.when(is_media(p), i + 1)))
+    # each run of texts lies between two attachments, or one of them and an end of the list
+    runs = F.arrays_zip(F.concat(F.array(F.lit(0)), places).alias("after"),
+                        F.concat(places, F.array(F.size(parts) + 1)).alias("before"))
+
+    def run(r: Column) -> Column:
+        text = F.array_join(F.slice(texts, r["after"] + 1, r["before"] - r["after"] - 1), "")
+        return F.concat(F.when(r["after"] > 0, shown[F.get(parts, r["after"] - 1)["type"]]).otherwise(""), escape(text))
     return F.struct(
-        F.concat_ws("", F.transform(parts, text)).alias("text"),
+        F.array_join(F.transform(runs, run), "").alias("text"),
         F.transform(media, lambda p: F.struct(p["type"].alias("type"), p["ref"].alias("ref"),
                                               _media_tokens(p).alias("tokens"))).alias("attachments"))
 

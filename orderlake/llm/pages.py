@@ -10,10 +10,13 @@ advert outweighs a short article is still read at the right place.
 from __future__ import annotations
 
 import re
+from collections import Counter
+from collections.abc import Callable
 from functools import lru_cache
 from html.parser import HTMLParser
 
 import pandas as pd
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -21,11 +24,13 @@ from orderlake.llm.storage import for_python, stored
 
 #: Elements without an end tag.
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-#: Elements that stay within a line of text.
-INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q "
-             "rp rt ruby s samp small span strike strong sub sup time tt u var".split())
-#: Elements that an opening tag of the same kind, or of another block, ends.
-SELF_CLOSING = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
+#: Elements that begin a block of text of their own and end an open paragraph. All others stay
+#: within a line of text.
+BLOCKS = set("address article aside blockquote body caption center dd details dialog dir div dl dt fieldset "
+             "figcaption figure footer form h1 h2 h3 h4 h5 h6 head header hgroup hr html legend li main menu "
+             "nav ol optgroup option p pre search section summary table tbody td tfoot th thead title tr ul".split())
+#: What an opening tag ends besides a paragraph.
+SELF_CLOSING = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
                 "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 #: Elements that never hold the main text.
 OUTSIDE = set("nav footer aside form script style noscript template iframe button select "
@@ -57,13 +62,26 @@ def mark_words(names: str) -> frozenset[str]:
 
 
 class Node:
-    """An open or closed element: its generalised path and the text score it has gathered."""
+    """An open or closed element. All that is asked of its ancestors is handed down to it, so that
+    no step takes longer the deeper a page is nested.
 
-    __slots__ = ("tag", "path", "outside", "score", "parent", "frames")
+    ``path`` stands for the tags and classes from the root down to the element. ``holder`` is the
+    nearest container, the element itself or one around it, and ``block`` the nearest block.
+    ``linked`` and ``prose`` tell whether a link, or an element for sentences, stands between.
+    """
+
+    __slots__ = ("tag", "path", "outside", "parent", "article", "block", "holder", "linked", "prose", "score", "frames")
 
-    def __init__(self, tag: str, path: str, outside: bool, parent: "Node | None"):
-        self.tag, self.path, self.outside, self.parent, self.score = tag, path, outside, parent, 0.0
+    def __init__(self, tag: str, name: str, outside: bool, parent: "Node | None"):
+        self.tag, self.outside, self.parent, self.score = tag, outside, parent, 0.0
         self.frames = False     # whether a part of the site's frame stands directly in it
+        self.path = xxhash.xxh3_64_hexdigest(f"{parent.path}/{name}") if parent else ""
+        self.article = tag in ("article", "main") or (parent is not None and parent.article)
+        self.block = self if parent is None or tag in BLOCKS else parent.block
+        container = parent is None or tag in CONTAINERS
+        self.holder = self if container else parent.holder
+        self.linked = not container and (tag == "a" or parent.linked)
+        self.prose = not container and (tag in PROSE or parent.prose)
 
 
 class PageReader(HTMLParser):
@@ -71,44 +89,46 @@ class PageReader(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.node = Node("", "", False, None)
+        self.node = self.root = Node("", "", False, None)
+        self.open: Counter[str] = Counter()
         self.texts: list[tuple[str, Node, bool]] = []
         self.containers: list[Node] = []
         self.fresh = True
 
+    def leave(self, node: Node) -> None:
+        """Close ``node`` and all that is open in it."""
+        while self.node is not node.parent:
+            self.open[self.node.tag] -= 1
+            self.node = self.node.parent
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag not in INLINE:
-            self.fresh = True
-            closes = SELF_CLOSING.get(tag, {"p"})
-            node = self.node
-            while node.parent and (node.tag in INLINE or node.tag in closes):
-                if node.tag in closes:
-                    self.node = node.parent
-                node = node.parent
+        if tag in BLOCKS:
+            ends = {"p"} | SELF_CLOSING.get(tag, set())
+            while self.node.block.tag in ends:
+                self.leave(self.node.block)
+        self.fresh |= tag in BLOCKS or tag == "br"
         if tag in VOID:
             return
         given = {k: v or "" for k, v in attrs}
         words = mark_words(" ".join([given.get("class", ""), given.get("id", ""), given.get("role", "")]))
         hidden = "hidden" in given or "display:none" in given.get("style", "").replace(" ", "").lower()
-        within = {"article", "main"} & set(self.node.path.replace(".", "/").split("/"))
-        outside = (self.node.outside or tag in OUTSIDE or hidden or (tag == "header" and not within)
+        outside = (self.node.outside or tag in OUTSIDE or hidden or (tag == "header" and not self.node.article)
                    or (tag not in ("html", "body", "article", "main") and bool(words)))
         kinds = ".".join(re.sub(r"\d+", "", c) for c in given.get("class", "").lower().split())
-        path = f"{self.node.path}/{tag}" + (f".{kinds}" if kinds else "")
         if outside and not FRAME.isdisjoint({tag, *words}):
             self.node.frames = True
-        self.node = Node(tag, path, outside, self.node)
+        self.node = Node(tag, f"{tag}.{kinds}", outside, self.node)
+        self.open[tag] += 1
         if tag in CONTAINERS and not outside:
             self.containers.append(self.node)
 
     def handle_endtag(self, tag: str) -> None:
-        if tag not in INLINE:
-            self.fresh = True
-        node = self.node
-        while node.parent and node.tag != tag:
-            node = node.parent
-        if node.parent:
-            self.node = node.parent
+        self.fresh |= tag in BLOCKS
+        if self.open[tag]:
+            node = self.node
+            while node.tag != tag:
+                node = node.parent
+            self.leave(node)
 
     def handle_data(self, data: str) -> None:
         if not self.node.outside and data:
@@ -124,53 +144,57 @@ def read_page(html: str | None) -> PageReader:
     reader.feed(html or "")
     reader.close()
     for text, node, _ in reader.texts:
-        linked, weight = False, 1.0
         size = len(text.strip())
-        while node.parent and weight > 0.2:
-            linked |= node.tag == "a"
-            if node.tag in CONTAINERS:  # the nearest container gains most, the next ones less
-                node.score += 0 if linked else size * weight
-                weight /= 2
-            node = node.parent
+        linked, weight, holder = node.linked, 1.0, node.holder
+        while holder.parent and weight > 0.2:   # the nearest container gains most, the next ones less
+            holder.score += 0 if linked else size * weight
+            weight /= 2
+            linked |= holder.parent.linked
+            holder = holder.parent.holder
     return reader
 
 
-def adds(reader: PageReader, outer: Node, inner: Node, sections: bool) -> int:
-    """How much running text ``outer`` has besides ``inner``, less its links and other text.
-
-    Text that stands in a container of its own is running text only with ``sections``, and only
-    if it is prose and ``outer`` is not the frame of a site. None if there is no text at all.
-    """
-    total = None
-    for text, node, _ in reader.texts:
-        size = len(text.strip())
-        linked = prose = apart = False
-        while size and node.parent and node is not outer and node is not inner:
-            linked |= node.tag == "a"
-            prose |= node.tag in PROSE
-            apart |= node.tag in CONTAINERS
-            node = node.parent
-        if size and node is outer:
-            running = not linked and (not apart or (sections and prose and not outer.frames))
-            total = (total or 0) + (size if running else -size)
-    return total
+def _found_from(nodes: dict[Node, tuple], holder: Node, step: Callable[[Node, tuple], tuple]) -> tuple:
+    """The entry of ``holder`` in ``nodes``; a missing one is made from that of the container around
+    it. Every container is looked at once, however many texts ask."""
+    way = []
+    while holder not in nodes:
+        way.append(holder)
+        holder = holder.parent.holder
+    found = nodes[holder]
+    for holder in reversed(way):
+        found = nodes[holder] = step(holder, found)
+    return found
 
 
 def widened(reader: PageReader, node: Node, sections: bool) -> Node:
     """The article or main element around ``node``; without one, the largest container around it
-    that adds running text at every step."""
-    around = []
-    up = node
-    while up.parent:
-        if up.tag in CONTAINERS:
-            around.append(up)
-        up = up.parent
+    that adds running text at every step.
+
+    What a container adds is its text besides that of the smaller one, less links and other text.
+    Text in a container of its own is running text only with ``sections``, and only if it is prose
+    and the larger container is not the frame of a site.
+    """
+    around = [node]
+    while around[-1].parent.holder.parent:
+        around.append(around[-1].parent.holder)
     for tag in ("article", "main"):
         named = [n for n in around if n.tag == tag]
         if named:
             return named[-1]
-    for outer in around[1:]:
-        more = adds(reader, outer, node, sections)
+    # for a container: the first one of ``around`` that it is in, and whether a link, prose or
+    # another container stands between
+    places = {n: (i, False, False, False) for i, n in enumerate(around)} | {reader.root: (None, False, False, False)}
+    step = lambda c, up: (up[0], up[1] or c.parent.linked, up[2] or c.parent.prose, True)
+    adds: list[int | None] = [None] * len(around)
+    for text, inner, _ in reader.texts:
+        size = len(text.strip())
+        level, linked, prose, apart = _found_from(places, inner.holder, step)
+        if size and level is not None:
+            prose |= inner.prose
+            running = not (linked or inner.linked) and (not apart or (sections and prose and not around[level].frames))
+            adds[level] = (adds[level] or 0) + (size if running else -size)
+    for outer, more in zip(around[1:], adds[1:]):
         if more is not None:
             if more <= 0:
                 break
@@ -189,11 +213,10 @@ def text_at(reader: PageReader, path: str | None) -> str:
     them, in the page's best container."""
     known = next((n for n in reader.containers if n.path == path), None)
     path = best_path(reader) if known is None else widened(reader, known, False).path
+    within = {reader.root: (path is None,)}
     parts = []
     for text, node, fresh in reader.texts:
-        while path is not None and node.parent and node.path != path:
-            node = node.parent
-        if path is None or node.parent:
+        if _found_from(within, node.holder, lambda c, up: (up[0] or c.path == path,))[0]:
             parts.append(" " + text if fresh else text)
     return " ".join("".join(parts).split())
 
