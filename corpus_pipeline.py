@@ -23,9 +23,9 @@ def document_key() -> Column:
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Reject documents without text in any language; a missing lang is filled in."""
-    found = language_id.identify(docs, language_id.train(docs))
-    return found.where(F.col("lang_pred") != language_id.UNDETERMINED).withColumn(
-        "lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
+    found = language_id.identify(docs, language_id.train(docs), language="_language", score="_score")
+    return found.where(F.col("_language") != language_id.UNDETERMINED).withColumn(
+        "lang", F.coalesce("lang", "_language")).select(*docs.columns)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
