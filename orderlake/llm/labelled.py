@@ -19,9 +19,12 @@ def sample(docs: DataFrame, labels: DataFrame, per_label: int, most_labels: int)
     """
     known = labels.where("label IS NOT NULL AND doc_id IS NOT NULL").where(~held_out())
     common = (known.groupBy("label").agg(F.count(F.lit(1)).alias("n"))
-              .orderBy(F.desc("n"), "label").limit(most_labels).select("label"))
+              .orderBy(F.desc("n"), "label").limit(most_labels))
     order = Window.partitionBy("label").orderBy(F.xxhash64("doc_id"), "doc_id")
+    # only ids whose hash is low enough to be chosen are ranked, eight times as many as needed
+    place = F.xxhash64("doc_id") / float(2**64) + 0.5
     chosen = (known.groupBy("doc_id").agg(F.min("label").alias("label")).join(common, "label")
+              .where(place * F.col("n") <= 8 * per_label)
               .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= per_label))
     texts = docs.select("doc_id", "text").where("text IS NOT NULL")
     # per_label * most_labels rows at most, so each task may hold them
