@@ -83,10 +83,25 @@ class Items:
         # each gap costs a point, so an alignment that scores ``least`` has no more than these
         self.gaps = np.floor(2 * (1 - least) * lengths + 1e-9).astype(np.int64)
         self.needed = least * lengths - 1e-9
+        self.all_words = np.concatenate([*self.words, np.empty(0, np.uint64)])
+        self.ends = np.cumsum(lengths)
         shortest = np.minimum(lengths, size)
         self.indexes = [Grams({i: self.words[i] for i in np.flatnonzero(shortest == n).tolist()}, n)
                         for n in np.unique(shortest).tolist() if n]
 
+    def held(self, items: np.ndarray, words: np.ndarray) -> np.ndarray:
+        """Which of ``items`` may score enough in a document with ``words``.
+
+        A phrase that thousands of items begin with leads to all of them, but hardly any has
+        enough of its other words there. They are looked up together.
+        """
+        words = np.unique(words)
+        sizes = np.diff(self.ends, prepend=0)[items]
+        first = np.cumsum(sizes) - sizes
+        own = self.all_words[np.arange(sizes.sum()) + np.repeat(self.ends[items] - sizes - first, sizes)]
+        there = words[np.minimum(np.searchsorted(words, own), len(words) - 1)] == own
+        return np.add.reduceat(there.astype(np.int64), first) >= self.needed[items]
+
     def find(self, words: np.ndarray, bounds: np.ndarray):
         """Yield (row, item, passage) for every place where an item may stand."""
         for index in self.indexes:
@@ -97,6 +112,11 @@ class Items:
             new[1:] = (row[1:] != row[:-1]) | (item[1:] != item[:-1]) | (np.diff(start) > self.gaps[item[1:]])
             begins = np.flatnonzero(new)
             ends = np.append(begins[1:], len(row)) - 1
+            documents, first = np.unique(row[begins], return_index=True)
+            may = [self.held(item[part], words[bounds[r]:bounds[r + 1]])
+                   for r, part in zip(documents, np.split(begins, first[1:]))]
+            may = np.concatenate([*may, np.empty(0, bool)])
+            begins, ends = begins[may], ends[may]
             for a, b in zip(begins.tolist(), ends.tolist()):
                 r, i = row[a], item[a]
                 first = max(bounds[r], start[a] - self.gaps[i])
