@@ -18,6 +18,7 @@ from orderlake.plans import audits as AU
 from orderlake.plans import behaviour as B
 from orderlake.plans import demand as D
 from orderlake.plans import gold as G
+from orderlake.plans import places as PL
 from orderlake.plans import reports as R
 from orderlake.plans import timeline as T
 from orderlake.plans.layers import FirstRun, build_gold
@@ -401,6 +402,16 @@ def seller_late_share_by_month(spark, root):
     return B.seller_late_share_by_month(run.raw["order_items"], run.silver["silver_orders"])
 
 
+def seller_lateness_shift(spark, root):
+    run = FirstRun(spark, root)
+    return B.seller_lateness_shift(run.raw["order_items"], run.silver["silver_orders"])
+
+
+def seller_price_changes(spark, root):
+    raw = FirstRun(spark, root).raw
+    return B.seller_price_changes(raw["order_items"], raw["shop_orders"])
+
+
 def categories_bought_together(spark, root):
     run = FirstRun(spark, root)
     return B.categories_bought_together(run.silver["silver_order_items"], run.gold["dim_products"])
@@ -441,3 +452,8 @@ def revenue_subtotals(spark, root):
     silver = run.silver
     lines = G.fact_order_items(silver["silver_order_items"], silver["silver_orders"], silver["silver_customers"])
     return T.revenue_subtotals(lines, silver["silver_customers"], run.gold["dim_products"])
+
+
+def city_spelling_groups(spark, root):
+    silver = FirstRun(spark, root).silver
+    return PL.city_spelling_groups(silver["silver_customers"], silver["silver_sellers"])

@@ -16,6 +16,8 @@ from orderlake.operators.relational import delivered_only
 DISTINCT_RSD = 0.01
 # Quantile summary accuracy: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
+# Size of the stored distinct-count sketches (2**14 slots): a standard deviation below 1%.
+SKETCH_BITS = 14
 
 
 def approx_monthly_people(orders: DataFrame, customers: DataFrame) -> DataFrame:
@@ -52,3 +54,28 @@ def product_heavy_hitters(items: DataFrame, share: float = 0.01) -> DataFrame:
     total = named.agg(F.count(F.lit(1))).scalar()
     return (named.groupBy("product_id").agg(F.count(F.lit(1)).alias("lines_estimate"))
             .where(F.col("lines_estimate") >= total * F.lit(share)))
+
+
+def people_sketches(orders: DataFrame, customers: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """(month, people): a mergeable sketch of the people who ordered in each purchase month.
+
+    ``earlier`` holds the sketches of orders counted before; they are merged with those of the new
+    ``orders``, which may belong to any month and may repeat. The orders themselves are not needed
+    again, and a sketch has the same size for any number of people.
+    """
+    people = customers.groupBy("customer_id").agg(F.max("customer_unique_id").alias("person"))
+    new = (orders.where("order_purchase_timestamp IS NOT NULL").join(people.where("person IS NOT NULL"), "customer_id")
+           .groupBy(month_start("order_purchase_timestamp").alias("month"))
+           .agg(F.hll_sketch_agg("person", F.lit(SKETCH_BITS)).alias("people")))
+    if earlier is None:
+        return new
+    return earlier.unionByName(new).groupBy("month").agg(F.hll_union_agg("people").alias("people"))
+
+
+def people_per_month(sketches: DataFrame) -> DataFrame:
+    """People who ordered in each month, and in the twelve months that end with it, each once."""
+    later = F.transform(F.sequence(F.lit(0), F.lit(11)), lambda i: F.add_months("month", i).cast("timestamp_ntz"))
+    year = (sketches.select(F.explode(later).alias("month"), "people")
+            .groupBy("month").agg(F.hll_sketch_estimate(F.hll_union_agg("people")).alias("people_12m_estimate")))
+    return sketches.join(year, "month").select(
+        "month", F.hll_sketch_estimate("people").alias("people_estimate"), "people_12m_estimate")

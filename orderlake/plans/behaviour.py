@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.expressions import mean_round, month_start, pct_round
 from orderlake.operators.relational import delivered_only, hot_keys, spread_join
+from orderlake.plans.silver import latest_orders
 
 
 def repeat_purchase_interval(orders: DataFrame, customers: DataFrame, people: DataFrame) -> DataFrame:
@@ -84,3 +85,46 @@ def customer_address_history(orders: DataFrame, customers: DataFrame) -> DataFra
              .where(F.col("_before").isNull() | ~F.col("_home").eqNullSafe(F.col("_before"))))
     return moves.select("customer_unique_id", "valid_from", F.lead("valid_from").over(time).alias("valid_to"),
                         "_home.customer_city", "_home.customer_state")
+
+
+def seller_lateness_shift(items: DataFrame, orders: DataFrame) -> DataFrame:
+    """The week in which each seller's share of late orders changed most lastingly.
+
+    The late orders up to each week are compared with what the seller's overall share would give;
+    the week before which the gap is widest splits the weeks best. ``strength`` relates the gap to
+    chance, and above 1.358 fewer than one steady seller in twenty gets. Orders are counted per
+    seller and week first, so a large seller is no more to sort than a small one.
+    """
+    sold = items.select("seller_id", "order_id").distinct()
+    known = (latest_orders(orders).where("order_status = 'delivered' AND order_purchase_timestamp IS NOT NULL")
+             .select("order_id", F.date_trunc("week", "order_purchase_timestamp").cast("timestamp_ntz").alias("week"), "is_late"))
+    weeks = (sold.join(known, "order_id").groupBy("seller_id", "week")
+             .agg(F.count(F.lit(1)).alias("n"), F.count_if("is_late").alias("l")))
+    seller = Window.partitionBy("seller_id")
+    before = seller.orderBy("week").rowsBetween(Window.unboundedPreceding, -1)
+    sums = weeks.select("seller_id", "week", F.sum("n").over(before).alias("n"), F.sum("l").over(before).alias("l"),
+                        F.sum("n").over(seller).alias("all_n"), F.sum("l").over(seller).alias("all_l"))
+    gap = F.abs(F.col("all_l") * F.col("n") - F.col("all_n") * F.col("l"))
+    best = (sums.where("n IS NOT NULL AND all_l > 0 AND all_l < all_n").withColumn("gap", gap).groupBy("seller_id")
+            .agg(F.min(F.struct((-F.col("gap")).alias("less"), "week", "gap", "n", "l", "all_n", "all_l")).alias("b"))
+            .select("seller_id", "b.*"))
+    strength = F.col("gap") / F.sqrt(F.col("all_n").cast("double") * F.col("all_l") * (F.col("all_n") - F.col("all_l")))
+    return best.select("seller_id", F.col("week").alias("shift_week"), (100 * F.col("l") / F.col("n")).alias("late_pct_before"),
+                       (100 * (F.col("all_l") - F.col("l")) / (F.col("all_n") - F.col("n"))).alias("late_pct_after"),
+                       strength.alias("strength"), (strength > 1.358).alias("shifted"))
+
+
+def seller_price_changes(items: DataFrame, orders: DataFrame) -> DataFrame:
+    """Products whose usual price at a seller moved from one calendar month to the next.
+
+    The usual price is the lower median over the month's lines; repeated lines count once.
+    """
+    times = orders.groupBy("order_id").agg(month_start(F.min("order_purchase_timestamp")).alias("month")).where("month IS NOT NULL")
+    lines = items.where("product_id IS NOT NULL AND price > 0").dropDuplicates(["order_id", "order_item_id"])
+    prices = (lines.join(times, "order_id").groupBy("seller_id", "product_id", "month")
+              .agg(F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY price)").alias("price")))
+    time = Window.partitionBy("seller_id", "product_id").orderBy("month")
+    pairs = prices.select("*", F.lag("price").over(time).alias("previous_price"), F.lag("month").over(time).alias("_before"))
+    return (pairs.where((F.add_months("_before", 1) == F.to_date("month")) & (F.col("price") != F.col("previous_price")))
+            .select("seller_id", "product_id", "month", "previous_price", "price",
+                    (100 * (F.col("price") - F.col("previous_price")) / F.col("previous_price")).alias("change_pct")))

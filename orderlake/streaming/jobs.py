@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderlake.functions.expressions import money, money_double, payment_label, sentiment
-from orderlake.plans.silver import latest_orders
+from orderlake.plans.silver import ORDER_PRECEDENCE, latest_orders
 from orderlake.schemas import TABLES
 from orderlake.sources.store import TableStore
 
@@ -137,38 +137,52 @@ def review_sentiment_daily(spark: SparkSession, source: str, store: TableStore,
 
 
 def payment_type_totals(spark: SparkSession, source: str, store: TableStore, checkpoint: str,
-                        trigger_once: bool = True) -> list[StreamingQuery]:
+                        trigger_once: bool = True) -> StreamingQuery:
     """Running distinct payments, distinct orders and paid value per payment label.
 
-    Two queries over the same files: one deduplicates whole rows for counts and value, the
-    other deduplicates (label, order) pairs for the order count; ``payment_type_totals``
-    reads their two small tables together.
+    Each row gives two facts, the payment and its order, and each fact counts once. As one query
+    counts both, its table never shows payments and orders of different batches.
+    """
+    rows = stream_source(spark, source, "payments").withColumn("payment_type_clean", payment_label("payment_type"))
+    own = [c for c in rows.columns if c not in ("payment_type_clean", "order_id")]
+    fact = lambda payment: F.struct("payment_type_clean", "order_id", F.lit(payment).alias("is_payment"), *[
+        (F.col(c) if payment else F.lit(None).cast(rows.schema[c].dataType)).alias(c) for c in own])
+    facts = rows.select(F.explode(F.array(fact(True), fact(False))).alias("f")).select("f.*").dropDuplicates()
+    agg = facts.groupBy("payment_type_clean").agg(
+        F.count_if("is_payment").alias("payments"),
+        F.count(F.when(~F.col("is_payment"), F.col("order_id"))).alias("orders"),
+        money_double(F.sum(money("payment_value"))).alias("total_value"))
+    return _complete_aggregate(spark, agg, store, "payment_type_totals", checkpoint, trigger_once)
+
+
+def paid_orders(spark: SparkSession, orders: str, payments: str, store: TableStore, checkpoint: str,
+                trigger_once: bool = True) -> StreamingQuery:
+    """Keep ``stream.paid_orders``: every order that has a payment, with what was paid.
+
+    Both folders feed one stream, so either side may come first. Its state holds, per order, the
+    most advanced exported row and the distinct payments; each micro-batch stores anew the orders
+    that it touched and that have both.
     """
-    labelled = stream_source(spark, source, "payments")
-    rows = (labelled.dropDuplicates()
-            .withColumn("payment_type_clean", payment_label("payment_type"))
-            .groupBy("payment_type_clean")
-            .agg(F.count(F.lit(1)).alias("payments"),
-                 F.sum(money("payment_value")).alias("total_value")))
-    orders = (labelled.select(payment_label("payment_type").alias("payment_type_clean"),
-                              "order_id")
-              .dropDuplicates(["payment_type_clean", "order_id"])
-              .groupBy("payment_type_clean").agg(F.count("order_id").alias("orders")))
-    return [
-        _complete_aggregate(spark, rows, store, "payment_rows", f"{checkpoint}/rows",
-                            trigger_once),
-        _complete_aggregate(spark, orders, store, "payment_orders", f"{checkpoint}/orders",
-                            trigger_once),
-    ]
-
-
-def payment_type_totals_table(store: TableStore) -> DataFrame:
-    """The current running payment totals per label."""
-    rows = store.read(STREAM_LAYER, "payment_rows")
-    orders = store.read(STREAM_LAYER, "payment_orders")
-    return rows.join(orders, "payment_type_clean", "left").select(
-        "payment_type_clean", "payments", F.coalesce("orders", F.lit(0)).alias("orders"),
-        money_double(F.col("total_value")).alias("total_value"))
+    order = F.struct(*ORDER_PRECEDENCE)
+    payment = F.struct("payment_sequential", money("payment_value").alias("value"))
+    left = stream_source(spark, orders, "shop_orders").select("order_id", order.alias("version"))
+    right = stream_source(spark, payments, "payments").select("order_id", payment.alias("payment"))
+    agg = (left.unionByName(right, allowMissingColumns=True).where("order_id IS NOT NULL").groupBy("order_id")
+           .agg(F.max("version").alias("version"), F.collect_set("payment").alias("paid")))
+    total = F.aggregate("paid", F.lit(0).cast("decimal(28,2)"),
+                        lambda x, p: (x + F.coalesce(p["value"], F.lit(0))).cast("decimal(28,2)"))
+    name = "paid_orders"
+
+    def upsert(batch: DataFrame, run_id: str) -> None:
+        both = batch.where(F.col("version").isNotNull() & (F.size("paid") > 0)).select(
+            "order_id", "version.order_status", "version.order_purchase_timestamp",
+            F.size(F.array_distinct("paid.payment_sequential")).cast("bigint").alias("payments"),
+            money_double(total).alias("paid_value"))
+        store.upsert(both, STREAM_LAYER, name, ["order_id"], run_id)
+
+    writer = (agg.writeStream.outputMode("update").foreachBatch(publish_each_batch(store, name, checkpoint, upsert))
+              .option("checkpointLocation", checkpoint))
+    return _start(writer, trigger_once)
 
 
 def hourly_orders_watermarked(spark: SparkSession, source: str, target: str, checkpoint: str,
