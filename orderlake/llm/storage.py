@@ -1,21 +1,12 @@
-"""Intermediate tables in the folder that driver and executors share."""
+"""How texts are stored between steps and handed to functions in Python."""
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame
 
-from orderlake.session import shared_root
-
+from orderlake.sources.intermediate import stored
 
-def stored(df: DataFrame) -> DataFrame:
-    """Write ``df`` once and return what was written: its lineage ends here, and a lost
-    executor costs nothing that was already computed."""
-    spark = df.sparkSession
-    path = f"{shared_root(spark)}/llm-{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+__all__ = ["for_python", "stored"]
 
 
 def for_python(texts: DataFrame) -> DataFrame:
