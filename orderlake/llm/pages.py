@@ -65,21 +65,24 @@ class Node:
     """An open or closed element. All that is asked of its ancestors is handed down to it, so that
     no step takes longer the deeper a page is nested.
 
-    ``path`` stands for the tags and classes from the root down to the element. ``holder`` is the
-    nearest container, the element itself or one around it, and ``block`` the nearest block.
+    ``holder`` is the nearest container, the element itself or one around it, and ``block`` the
+    nearest block. ``path`` stands for the tags and classes of all containers down to ``holder``.
     ``linked`` and ``prose`` tell whether a link, or an element for sentences, stands between.
     """
 
     __slots__ = ("tag", "path", "outside", "parent", "article", "block", "holder", "linked", "prose", "score", "frames")
 
-    def __init__(self, tag: str, name: str, outside: bool, parent: "Node | None"):
+    def __init__(self, tag: str, classes: str, outside: bool, parent: "Node | None"):
         self.tag, self.outside, self.parent, self.score = tag, outside, parent, 0.0
         self.frames = False     # whether a part of the site's frame stands directly in it
-        self.path = xxhash.xxh3_64_hexdigest(f"{parent.path}/{name}") if parent else ""
         self.article = tag in ("article", "main") or (parent is not None and parent.article)
         self.block = self if parent is None or tag in BLOCKS else parent.block
         container = parent is None or tag in CONTAINERS
         self.holder = self if container else parent.holder
+        self.path = "" if parent is None else parent.path
+        if container and parent:
+            kinds = ".".join(re.sub(r"\d+", "", c) for c in classes.lower().split())
+            self.path = xxhash.xxh3_64_hexdigest(f"{parent.path}/{tag}.{kinds}")
         self.linked = not container and (tag == "a" or parent.linked)
         self.prose = not container and (tag in PROSE or parent.prose)
 
@@ -103,21 +106,23 @@ class PageReader(HTMLParser):
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCKS:
-            ends = {"p"} | SELF_CLOSING.get(tag, set())
-            while self.node.block.tag in ends:
+            ends = SELF_CLOSING.get(tag, ())
+            while self.node.block.tag == "p" or self.node.block.tag in ends:
                 self.leave(self.node.block)
         self.fresh |= tag in BLOCKS or tag == "br"
         if tag in VOID:
             return
-        given = {k: v or "" for k, v in attrs}
-        words = mark_words(" ".join([given.get("class", ""), given.get("id", ""), given.get("role", "")]))
-        hidden = "hidden" in given or "display:none" in given.get("style", "").replace(" ", "").lower()
+        words, hidden, classes = frozenset(), False, ""
+        if attrs:
+            given = {k: v or "" for k, v in attrs}
+            classes = given.get("class", "")
+            words = mark_words(" ".join([classes, given.get("id", ""), given.get("role", "")]))
+            hidden = "hidden" in given or "display:none" in given.get("style", "").replace(" ", "").lower()
         outside = (self.node.outside or tag in OUTSIDE or hidden or (tag == "header" and not self.node.article)
                    or (tag not in ("html", "body", "article", "main") and bool(words)))
-        kinds = ".".join(re.sub(r"\d+", "", c) for c in given.get("class", "").lower().split())
         if outside and not FRAME.isdisjoint({tag, *words}):
             self.node.frames = True
-        self.node = Node(tag, f"{tag}.{kinds}", outside, self.node)
+        self.node = Node(tag, classes, outside, self.node)
         self.open[tag] += 1
         if tag in CONTAINERS and not outside:
             self.containers.append(self.node)
