@@ -9,15 +9,16 @@ from orderlake.llm import mixing
 from orderlake.llm.storage import stored
 
 
+@pytest.mark.parametrize("stretch", [61, 1000, mixing.STRETCH])
 @pytest.mark.parametrize("weights", [
     {"a": 5.0, "b": 3.0, "c": 0.1, "d": 1.0},
     {"big": 9.5, **{f"s{i}": 1.0 for i in range(19)}},
     {"big": 300.0, **{f"s{i}": 1 + i ** 0.5 / 7 for i in range(300)}}])
-def test_shares_stay_within_one_block(weights):
+def test_shares_stay_within_one_block(weights, stretch):
     total, turns = sum(weights.values()), 60_000
     blocks = {s: int(w / total * turns) + 2 for s, w in weights.items()}    # none runs out before
     dealt = dict.fromkeys(weights, 0)
-    for t, s in enumerate(mixing.earliest_deadline_first(blocks, weights)):
+    for t, s in enumerate(mixing.earliest_deadline_first(blocks, weights, stretch)):
         if t == turns:
             break
         if t % 97 == 0:
@@ -26,8 +27,9 @@ def test_shares_stay_within_one_block(weights):
         dealt[s] += 1
 
 
-def test_others_share_the_weight_of_a_source_that_ran_out():
-    order = list(mixing.earliest_deadline_first({"a": 10, "b": 400, "c": 200}, {"a": 2.0, "b": 2.0, "c": 1.0}))
+@pytest.mark.parametrize("stretch", [7, 100, mixing.STRETCH])
+def test_others_share_the_weight_of_a_source_that_ran_out(stretch):
+    order = list(mixing.earliest_deadline_first({"a": 10, "b": 400, "c": 200}, {"a": 2.0, "b": 2.0, "c": 1.0}, stretch))
     assert Counter(order) == {"a": 10, "b": 400, "c": 200}
     for t in range(25, 611):
         assert abs(order[:t].count("b") - 10 - (t - 25) * 2 / 3) < 1 + 1e-5
@@ -41,6 +43,17 @@ def test_every_source_has_its_own_weight(spark):
         assert set(Counter(r.source for r in out[part:part + 1200]).values()) == {4}
 
 
+def test_stretches_dealt_side_by_side_make_one_order(spark):
+    docs = spark.range(9_000).selectExpr("id AS doc_id", "concat('s', cast(sqrt(id) / 10 AS int)) AS source")
+    whole = mixing.mixed(docs, block=4, bucket=500).collect()
+    parts = mixing.mixed(docs, block=4, bucket=500, stretch=100).collect()
+    for out in (whole, parts):
+        assert len({r.position for r in out}) == len({r.doc_id for r in out}) == 9_000
+        blocks = {(r.source, r.block): r.turn for r in out}
+        assert sorted(blocks.values()) == list(range(len(blocks)))
+        assert all(blocks[s, b] > blocks[s, b - 1] for s, b in blocks if b)
+
+
 def test_order_follows_the_weights(spark):
     sizes = {"big": 900, "mid": 300, "small": 60, None: 20}
     rows = [(i, s, "x") for s, n in sizes.items() for i in range(n)] + [(None, "mid", "x")]
