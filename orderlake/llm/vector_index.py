@@ -13,8 +13,11 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from orderlake.llm.storage import for_python
+
 BLOCK = 32_768          # vectors in a block, about
 PACK = 256              # queries worked on together, about
+VISIT = 64              # packs that a task compares with its block, about
 
 _PACKED = "part int, ids binary, cells binary, dims int, bits int, base long"
 
@@ -110,24 +113,31 @@ def _packed(vectors: DataFrame, size: int, sliced: bool) -> tuple[DataFrame, int
 
 
 def _search(k: int):
+    """Scores of packs of queries (rows without slices) in the block of vectors that precedes them."""
     def run(batches):
+        block = None
         for batch in batches:
             found = []
             for row in batch.itertuples():
-                ids = np.frombuffer(row.ids, np.int64)
-                slices = np.frombuffer(row.cells, np.uint64).reshape(row.dims, row.bits, -1)
-                every = np.zeros(slices.shape[2] * 64, np.uint8)
-                every[:len(ids)] = 1
-                queries = np.frombuffer(row.q_cells, np.int64).reshape(-1, row.q_dims)
-                for own, query in zip(np.frombuffer(row.q_ids, np.int64).tolist(), queries):
-                    query = query[:row.dims]
+                if row.bits:
+                    block, ids = row, np.frombuffer(row.ids, np.int64)
+                    slices = np.frombuffer(row.cells, np.uint64).reshape(row.dims, row.bits, -(-len(ids) // 64))
+                    every = np.zeros(slices.shape[2] * 64, np.uint8)
+                    every[:len(ids)] = 1
+                    continue
+                if block is None or block.part != row.part:     # no vector fell into this block
+                    continue
+                own_ids = np.frombuffer(row.ids, np.int64)
+                queries = np.frombuffer(row.cells, np.int64).reshape(len(own_ids), row.dims)
+                for own, query in zip(own_ids.tolist(), queries):
+                    query = query[:block.dims]
                     free = every.copy()
                     free[np.searchsorted(ids, own):np.searchsorted(ids, own, "right")] = 0
                     total = add_slices(slices, query)
                     at = top_rows(total, np.packbits(free, bitorder="little").view(np.uint64), k)
                     digits = total[:, at >> 6] >> (at & 63).astype(np.uint64) & np.uint64(1)
                     score = (digits.astype(np.int64) << np.arange(len(total))[:, None]).sum(axis=0)
-                    score += row.base * int(query.sum()) + ((1 << row.bits) - 1) * int(query[query < 0].sum())
+                    score += block.base * int(query.sum()) + ((1 << block.bits) - 1) * int(query[query < 0].sum())
                     found += zip([own] * len(at), ids[at].tolist(), score.tolist())
             yield pd.DataFrame(found, columns=["query_id", "vec_id", "score"]).astype("int64")
     return run
@@ -139,17 +149,20 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     Both tables have vec_id and cells (whole numbers, see ``whole_components``); rows with a null
     in either take no part, exactly repeated rows count once, and a shorter vector counts as
     filled up with zeros. Returns query_id, rank (from 1), vec_id and score, ties to the smaller
-    vec_id; fewer rows where there are fewer vectors. Every block of vectors meets every pack of
-    queries once, and only k rows of each meeting go on.
+    vec_id; fewer rows where there are fewer vectors. A task holds one block of vectors while up
+    to ``VISIT`` packs of queries pass by, and only k rows of each meeting go on.
     """
     usable = lambda df: df.select("vec_id", "cells").dropna().distinct()
     index, blocks = _packed(usable(vectors), BLOCK, sliced=True)
     packs, n = _packed(usable(queries), PACK, sliced=False)
-    packs = packs.select(F.col("part").alias("pack"), F.col("ids").alias("q_ids"),
-                         F.col("cells").alias("q_cells"), F.col("dims").alias("q_dims"),
-                         F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("part"))
-    meetings = packs.join(index, "part").repartition(blocks * n, "part", "pack")
-    found = meetings.mapInPandas(_search(k), "query_id long, vec_id long, score long")
+    cores = vectors.sparkSession.sparkContext.defaultParallelism
+    visits = max(-(-n // VISIT), min(n, -(-cores // blocks)))       # few blocks are shared among all cores
+    each = lambda count: F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+    meetings = for_python(index.withColumn("visit", each(visits)).unionByName(
+        packs.withColumn("visit", F.col("part") % visits).withColumn("part", each(blocks))))
+    found = (meetings.repartition(blocks * visits, "part", "visit")
+             .sortWithinPartitions("part", "visit", F.desc("bits"))
+             .mapInPandas(_search(k), "query_id long, vec_id long, score long"))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))

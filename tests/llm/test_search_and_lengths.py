@@ -33,9 +33,18 @@ def test_search_matches_plain_products(spark):
     assert search(spark, rows + rows[:4]) == plain(rows)
 
 
+def test_search_over_many_blocks_and_packs(spark, monkeypatch):
+    for name, size in {"BLOCK": 20, "PACK": 5, "VISIT": 3}.items():
+        monkeypatch.setattr(vector_index, name, size)
+    rng = np.random.default_rng(4)
+    rows = [(i, rng.normal(size=5).tolist(), 0) for i in range(150)]
+    assert search(spark, rows, 4) == plain(rows, 4)
+
+
 def test_search_with_few_or_no_rows(spark):
     assert search(spark, []) == set()
     assert search(spark, [(3, [1.0], 0)]) == set()
+    assert search(spark, [(3, [], 0), (4, [], 0)]) == {(3, 1, 4, 0)}
     assert search(spark, [(3, [1.0], 0), (4, [-2.0], 0)]) == {(3, 1, 4, -2 * 1024 * 1024)}
 
 
