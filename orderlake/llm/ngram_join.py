@@ -195,6 +195,15 @@ def _starts_allow(a: str, b: str, percent: int) -> Column:
     return most * 100 >= (na + nb - most) * percent
 
 
+def _leads(percent: int) -> Column:
+    """Whether a set linked to one at least as large can first share the n-gram at this place.
+
+    The overlap is then at least 2 * percent / (100 + percent) of the smaller set, so what comes
+    before the first shared n-gram is at most the rest of it.
+    """
+    return F.col("pos") * (100 + percent) <= F.col("n") * (100 - percent)
+
+
 def _pair(a: str, b: str) -> list[Column]:
     first = F.col(f"{a}.node") < F.col(f"{b}.node")
     pick = lambda x, y: F.when(first, F.col(x)).otherwise(F.col(y))
@@ -228,20 +237,27 @@ def similar_documents(docs: DataFrame, size: int = 4, percent: int = 85) -> Data
     Large groups of near copies are not compared pair by pair. Each document is first compared
     with the most typical one it shares a rare n-gram with; afterwards only pairs whose two
     documents are not yet connected are candidates. No pair that could connect more is left out.
+    Of two linked sets the smaller one shares an n-gram at its very start. Pages of one template
+    that differ too much to link start with n-grams of their own, so they are not compared.
     """
     docs = for_python(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"))
     levels = docs.sparkSession.sparkContext.broadcast(slot_counts(docs, size))
     signed = stored(signatures(docs, levels, size, percent))
-    starts = signed.select("node", F.posexplode("start").alias("pos", "gram"))
-    common = (starts.groupBy("gram").agg(F.min("node").alias("lo"), F.max("node").alias("hi"))
-              .where("lo < hi").select("gram"))
+    starts = signed.select("node", "n", F.posexplode("start").alias("pos", "gram"))
+    common = (starts.groupBy("gram").agg(F.min("node").alias("lo"), F.max("node").alias("hi"),
+                                         F.bool_or(_leads(percent)).alias("led"))
+              .where("lo < hi AND led").select("gram"))
     known = (signed.where("node IS NOT NULL").groupBy("node", "n", "shared", *PARITY)
              .agg(F.min("doc_id").alias("doc_id")))
     posts = (starts.join(common, "gram").groupBy("gram", "node").agg(F.min("pos").alias("pos"))
-             .join(known, "node"))
-    possible = (F.col("x.gram") == F.col("y.gram")) & (F.col("x.node") != F.col("y.node"))
+             .join(known, "node").withColumn("leads", _leads(percent)))
+    # sets that lead look for any partner, the others only for smaller ones that lead
+    partners = posts.withColumn("to_lead", F.explode(F.when(F.col("leads"), F.array(F.lit(True), F.lit(False)))
+                                                     .otherwise(F.array(F.lit(True)))))
+    possible = (F.col("x.gram") == F.col("y.gram")) & (F.col("x.leads") == F.col("y.to_lead"))
+    possible &= (F.col("x.node") != F.col("y.node")) & (F.col("x.leads") | (F.col("y.n") <= F.col("x.n")))
     possible &= _starts_allow("x", "y", percent) & _may_link("x", "y", percent)
-    posts = stored(posts.alias("x").join(posts.alias("y"), possible, "left_semi"))
+    posts = stored(posts.alias("x").join(partners.alias("y"), possible, "left_semi"))
     nodes = posts.select("node", "doc_id").distinct()
     sets = segments(docs, nodes, levels, size)
 
@@ -258,8 +274,8 @@ def similar_documents(docs: DataFrame, size: int = 4, percent: int = 85) -> Data
     split = (placed.groupBy("gram").agg(F.min("component").alias("lo"), F.max("component").alias("hi"))
              .where("lo < hi").select("gram"))
     placed = stored(placed.join(split, "gram"))
-    rest = (placed.alias("x").join(placed.alias("y"), "gram")
-            .where("x.component < y.component")
+    rest = (placed.alias("x").join(placed.where("leads").alias("y"), "gram")
+            .where("x.component != y.component AND (y.n < x.n OR y.n = x.n AND y.node < x.node)")
             .where(_starts_allow("x", "y", percent)).where(_may_link("x", "y", percent))
             .select(*_pair("x", "y")).distinct())
     groups = components(found.union(links(rest, sets, percent)))

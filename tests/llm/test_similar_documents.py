@@ -55,5 +55,18 @@ def test_matches_all_pairs(spark):
     assert found(spark, rows) == expected(rows)
 
 
+def test_pages_of_one_template(spark):
+    rng = random.Random(8)
+    rows = []
+    for i in range(150):    # made-up pages with words of their own before, within and after the template
+        words = [f"t{k}" for k in range(rng.randint(70, 90))]
+        for k in range(rng.randint(0, 12)):
+            words.insert(rng.choice([0, 40, len(words)]), f"own{i}x{k}")
+        rows.append((i, " ".join(words)))
+    result = found(spark, rows)
+    assert result == expected(rows)
+    assert 2 < len({c for _, _, c in result}) < 150
+
+
 def test_empty_table(spark):
     assert found(spark, []) == []
