Join the tables of seller_customer_state_flows once

Symptom: seller_customer_state_flows shuffled several times the size of its tables.
Evidence: Lines and mean days were two aggregates over the same joins. They needed different columns, so Spark ran all three joins for each of them. The plan had 34 exchanges and 6 sort-merge joins.
Fix: Count lines per order and delivery time first, and take all figures of a flow from these counts. Orders meet their customers before they meet the lines, so the last join already deals rows by order and the counts need no shuffle of their own.
Effect: at 1 GB of input CPU 555 -> 464 s, shuffle 2.51 -> 1.64 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.43 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 126 -> 252 MB; at 6 GB of input CPU 1515 -> 1203 s, shuffle 15.16 -> 9.91 GB, spill 0.00 -> 0.00 GB, read 2.57 -> 2.57 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 302 -> 738 MB; with hot keys, at 1 GB of input CPU 487 -> 441 s, shuffle 2.47 -> 1.61 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.42 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 126 -> 252 MB.

@@ -168,18 +168,16 @@ def seller_customer_state_flows(items: DataFrame, sellers: DataFrame, orders: Da
     ords = (delivered_only(orders).distinct()
             .select("order_id", "customer_id", "delivery_time_days"))
     cust = customers.distinct().select("customer_id", "customer_state")
+    # the join on order_id comes last: its partitioning then serves the counts per order as well
+    bought = ords.join(cust, "customer_id").drop("customer_id")
     flows = (spread_join(line_counts, sel, "seller_id", hot_keys(items, "seller_id"))
-             .join(ords, "order_id").join(cust, "customer_id"))
-    keys = ["seller_state", "customer_state"]
-    counts = flows.groupBy(*keys).agg(F.sum("_lines").alias("lines"),
-                                      F.count_distinct("order_id").alias("orders"))
-    days = (flows.select(*keys, "order_id", "delivery_time_days").distinct()
-            .groupBy(*keys).agg(F.sum("delivery_time_days").alias("_s"),
-                                F.count("delivery_time_days").alias("_n")))
-    cond = [counts[k].eqNullSafe(days[k]) for k in keys]
-    return counts.join(days, cond).select(
-        counts["seller_state"], counts["customer_state"], "lines", "orders",
-        mean_round(F.col("_s"), F.col("_n"), 1).alias("avg_days"))
+             .join(bought, "order_id"))
+    keys, days = ["seller_state", "customer_state"], "delivery_time_days"
+    # differing rows of an order may give the same days, which then count once
+    orders_in_flow = flows.groupBy(*keys, "order_id", days).agg(F.sum("_lines").alias("_lines"))
+    return orders_in_flow.groupBy(*keys).agg(
+        F.sum("_lines").alias("lines"), F.count_distinct("order_id").alias("orders"),
+        mean_round(F.sum(days), F.count(days), 1).alias("avg_days"))
 
 
 def fulfilment_stage_times(orders: DataFrame) -> DataFrame:
