@@ -24,6 +24,9 @@ from orderlake.llm.storage import for_python, stored
 
 #: Words are runs of Latin letters, accented ones included.
 RUN = re.compile("[A-Za-zÀ-ÿ]+")
+#: What a Latin-1 character becomes before a text is split into words: A-Z in lower case, other
+#: letters as they are, anything else a space.
+FOLDED = bytes(b if RUN.match(chr(b)) else ord(" ") for b in range(256)).lower()
 MOST_HELD = 200_000     # distinct words counted in a task before their counts are passed on
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -37,8 +40,9 @@ def word_counts(docs: DataFrame) -> DataFrame:
             [pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.int64())], ["word", "n"])
         for batch in batches:
             for text in batch.column(0):
-                # lower() on bytes changes A-Z only
-                counts.update(RUN.findall(text.as_buffer().to_pybytes().lower().decode()))
+                # Latin-1 has all letters of words; any other character becomes "?", which ends a word as well
+                letters = text.as_py().encode("latin-1", "replace").translate(FOLDED)
+                counts.update(letters.decode("latin-1").split())
                 if len(counts) > MOST_HELD:
                     yield rows()
                     counts.clear()

@@ -47,3 +47,12 @@ def test_counts_are_passed_on_when_many_words_are_held(spark, monkeypatch):
     monkeypatch.setattr(spelling, "MOST_HELD", 3)
     docs = spark.createDataFrame([("a b c d e A",), ("a b f g h",), ("a",)], "text string")
     assert {r.word: r.n for r in spelling.word_counts(docs).collect()} == dict(a=4, b=2, c=1, d=1, e=1, f=1, g=1, h=1)
+
+
+def test_words_end_at_all_but_latin_letters(spark):
+    characters = [chr(c) for c in [*range(1, 0x250), 0x301, 0x3B1, 0x430, 0x2028, 0x3000, 0x4E2D, 0xFFFD, 0x1F600]]
+    texts = [f"Ab{c}Cd{c}" for c in characters] + ["", " ", None]
+    fold = {i: i + 32 for i in range(65, 91)}
+    expected = Counter(w for t in texts for w in spelling.RUN.findall((t or "").translate(fold)))
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    assert {r.word: r.n for r in spelling.word_counts(docs).collect()} == expected
